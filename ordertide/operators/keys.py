@@ -77,3 +77,13 @@ def distinct_new_rows(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_ex_{c}")) for c in cols])
     return inc.join(ex, cond, "left_anti")
 
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of
+    each key column.  Safe when ``right`` is derived from ``left``."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -45,6 +45,6 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(n).strip()}\n)" for n in order[:-1]]
     body = _body(name).strip()
-    if ctes and body.upper().startswith("WITH"):
+    if ctes and re.sub(r"--[^\n]*", "", body).strip().upper().startswith("WITH"):
         body = f"SELECT * FROM (\n{body}\n) AS q"
     return (f"WITH {', '.join(ctes)}\n" if ctes else "") + body
