@@ -135,8 +135,9 @@ def read_csv_extract(
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Write rows as a headered CSV extract: every text field quoted with
-    inner quotes doubled, NULL as an empty unquoted field."""
+    """Write rows as a headered CSV extract: text fields with quotes,
+    separators or line breaks quoted with inner quotes doubled, empty text
+    as ``""``, NULL as an empty unquoted field, white space kept."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
@@ -146,5 +147,7 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
         .option("nullValue", None)
         .option("emptyValue", '""')
         .option("escapeQuotes", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
