@@ -161,26 +161,22 @@ def quality_report(
                 "status",
             )
         )
-    report = _union(frames)
-    worst = report.agg(
-        F.when(F.count_if(F.col("status") == FAIL) > 0, F.lit(FAIL))
-        .when(F.count_if(F.col("status") == WARN) > 0, F.lit(WARN))
-        .otherwise(F.lit(PASS))
-        .alias("report_status")
-    )
-    return report.crossJoin(F.broadcast(worst))
+    # One summary row per table: small enough to settle the overall verdict
+    # on the driver.
+    rows = _union(frames).collect()
+    statuses = {r["status"] for r in rows}
+    overall = FAIL if FAIL in statuses else WARN if WARN in statuses else PASS
+    schema = T.StructType(QUALITY_SCHEMA.fields + [T.StructField("report_status", T.StringType())])
+    return spark.createDataFrame([tuple(r) + (overall,) for r in rows], schema)
 
 
 def with_run_status(checks: DataFrame, failed: bool = False) -> DataFrame:
     """Add ``run_status``: FAIL if a model failed, else WARN if any table is
     not PASS, else PASS.  ``checks`` has one row per checked table."""
-    worst = checks.agg(
-        F.when(F.lit(failed), F.lit(FAIL))
-        .when(F.count_if(F.col("status") != PASS) > 0, F.lit(WARN))
-        .otherwise(F.lit(PASS))
-        .alias("run_status")
-    )
-    return checks.crossJoin(F.broadcast(worst))
+    rows = checks.collect()
+    overall = FAIL if failed else WARN if any(r["status"] != PASS for r in rows) else PASS
+    schema = T.StructType(checks.schema.fields + [T.StructField("run_status", T.StringType())])
+    return checks.sparkSession.createDataFrame([tuple(r) + (overall,) for r in rows], schema)
 
 
 COUNT_CHECK_SCHEMA = T.StructType(

@@ -70,8 +70,9 @@ def revenue_reconciliation_of(
     orphan = (
         items_enriched.join(staged_orders.select("order_id").distinct(), "order_id", "left_anti")
         .agg(F.sum("item_total").cast(SUM_MONEY).alias("orphan_value"))
+        .first()["orphan_value"]
     )
-    return out.crossJoin(F.broadcast(orphan))
+    return out.withColumn("orphan_value", F.lit(orphan).cast(SUM_MONEY))
 
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -238,14 +239,16 @@ def top_sellers_by_gmv_of(fact: DataFrame, top: int = 10) -> DataFrame:
         )
         .filter(F.col("gmv").isNotNull())
     )
-    total = sellers.agg(F.sum("gmv").alias("_total"))
+    sellers = sellers.checkpoint(eager=True)
+    total = sellers.agg(F.sum("gmv").cast(SUM_MONEY).alias("_total")).first()["_total"]
     ranked = global_rank(sellers, "gmv", "seller_rank").filter(F.col("seller_rank") <= top)
-    return ranked.crossJoin(F.broadcast(total)).select(
+    total_cents = to_cents(F.lit(total).cast(SUM_MONEY))
+    return ranked.select(
         "seller_id",
         "gmv",
         "orders",
         "seller_rank",
-        ratio_half_up(to_cents(F.col("gmv")) * 100, to_cents(F.col("_total")), 2).cast(SUM_MONEY).alias("share_pct"),
+        ratio_half_up(to_cents(F.col("gmv")) * 100, total_cents, 2).cast(SUM_MONEY).alias("share_pct"),
     )
 
 

@@ -88,7 +88,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, sketch_support: f
     candidates = keys.stat.freqItems([key], support).collect()[0][0]
     key_type = keys.schema[key].dataType
     cand = spark.createDataFrame([(c,) for c in candidates], keys.schema) if candidates else None
-    total = keys.agg(F.count(F.lit(1)).alias("_n"))
+    total = keys.count()
     if cand is None:
         return keys.limit(0).select(key, F.lit(0).cast("bigint").alias("approx_rows"), F.lit(0.0).alias("share"))
     cand = cand.select(F.col(key).cast(key_type).alias("_cand"))
@@ -97,10 +97,9 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, sketch_support: f
         .groupBy(key)
         .agg(F.count(F.lit(1)).cast("bigint").alias("approx_rows"))
     )
-    return (
-        counted.crossJoin(F.broadcast(total))
-        .filter(F.col("approx_rows") >= F.lit(min_share) * F.col("_n"))
-        .select(key, "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share"))
+    n = F.lit(total).cast("bigint")
+    return counted.filter(F.col("approx_rows") >= F.lit(min_share) * n).select(
+        key, "approx_rows", (F.col("approx_rows") / n).cast("double").alias("share")
     )
 
 
