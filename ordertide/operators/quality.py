@@ -132,6 +132,36 @@ QUALITY_SCHEMA = T.StructType(
 )
 
 
+def _table_quality(df: DataFrame, name: str, key: list[str]) -> DataFrame:
+    """Shape, NULL cells, NULL keys and surplus duplicate keys of one table
+    in a single grouped aggregation: per-key partial counts are combined on
+    the map side, then summed."""
+    cols = df.columns
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
+    )
+    null_cells = reduce(lambda a, b: a + b, [F.col(f"_n{i}") for i in range(len(cols))])
+    stats = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(null_cells), F.lit(0)).cast("bigint").alias("null_cells"),
+        F.coalesce(F.sum(F.when(any_null, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count(F.lit(1)).cast("bigint").alias("_distinct"),
+    )
+    return stats.select(
+        F.lit(name).alias("table_name"),
+        F.lit(",".join(key)).alias("key_column"),
+        "row_count",
+        F.lit(len(cols)).cast("bigint").alias("column_count"),
+        "null_cells",
+        ratio_half_up(F.col("null_cells") * 100, F.col("row_count") * len(cols), 2)
+        .cast(T.DecimalType(5, 2))
+        .alias("null_cell_pct"),
+        "null_keys",
+        (F.col("row_count") - F.col("_distinct")).alias("duplicate_keys"),
+    ).withColumn("status", verdict(F.col("null_keys"), F.col("duplicate_keys")))
+
+
 def quality_report(
     spark: SparkSession, tables: Mapping[str, DataFrame | None], keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -146,21 +176,7 @@ def quality_report(
                 spark.createDataFrame([(name, ",".join(key), None, None, None, None, None, None, FAIL)], QUALITY_SCHEMA)
             )
             continue
-        prof = table_profile(df, name)
-        kc = key_check(df, key, name).select("table_name", "null_keys", "duplicate_keys", "status")
-        frames.append(
-            prof.join(kc, "table_name").select(
-                "table_name",
-                F.lit(",".join(key)).alias("key_column"),
-                "row_count",
-                "column_count",
-                "null_cells",
-                "null_cell_pct",
-                "null_keys",
-                "duplicate_keys",
-                "status",
-            )
-        )
+        frames.append(_table_quality(df, name, key))
     # One summary row per table: small enough to settle the overall verdict
     # on the driver.
     rows = _union(frames).collect()

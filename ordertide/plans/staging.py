@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.operators.cleaning import clean_staging
+from ordertide.plans.concurrency import DEFAULT_WORKERS, run_all
 from ordertide.schemas import DEFAULT_MANIFEST, STAGING_SCHEMAS
 from ordertide.sources.extracts import extract_exists, read_extract
 from ordertide.sources.store import TableStore
@@ -41,32 +42,36 @@ def staged_from_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return stage(read_extract(spark, raw_dir, DEFAULT_MANIFEST[name]), name)
 
 
+def _load_one(spark: SparkSession, raw_dir: str, store: TableStore, name: str, source: str) -> tuple:
+    raw = read_extract(spark, raw_dir, source)
+    raw_cols = len(raw.columns)
+    obs = Observation()
+    clean = stage(raw.observe(obs, F.count(F.lit(1)).alias("rows")), name)
+    clean_rows = store.replace(clean, name)
+    return (name, source, int(obs.get["rows"]), raw_cols, clean_rows, len(store.schema(name).fields), "loaded")
+
+
 def load_staging(
     spark: SparkSession,
     raw_dir: str,
     store: TableStore,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
+    workers: int = DEFAULT_WORKERS,
 ) -> DataFrame:
     """Clean and replace every staging table of ``manifest`` (staging name
-    -> raw extract).  One status row per entry: 'loaded', 'missing' when the
-    extract does not exist, 'failed' when reading, cleaning or writing it
-    fails; the remaining entries still run."""
+    -> raw extract), several tables at a time.  One status row per entry:
+    'loaded', 'missing' when the extract does not exist, 'failed' when
+    reading, cleaning or writing it fails; the other entries still run."""
+    present = {n: s for n, s in manifest.items() if extract_exists(spark, raw_dir, s)}
+    results = run_all(
+        {n: (lambda n=n, s=s: _load_one(spark, raw_dir, store, n, s)) for n, s in present.items()}, workers
+    )
     rows = []
     for name, source in manifest.items():
-        if not extract_exists(spark, raw_dir, source):
+        if name not in present:
             rows.append((name, source, None, None, None, None, "missing"))
-            continue
-        raw_rows = raw_cols = None
-        try:
-            raw = read_extract(spark, raw_dir, source)
-            raw_cols = len(raw.columns)
-            obs = Observation()
-            observed = raw.observe(obs, F.count(F.lit(1)).alias("rows"))
-            clean = stage(observed, name)
-            clean_rows = store.replace(clean, name)
-            raw_rows = int(obs.get["rows"])
-            clean_cols = len(store.schema(name).fields)
-            rows.append((name, source, raw_rows, raw_cols, clean_rows, clean_cols, "loaded"))
-        except Exception:  # a failing table is reported, and the rest go on
-            rows.append((name, source, raw_rows, raw_cols, None, None, "failed"))
+        elif isinstance(results[name], BaseException):
+            rows.append((name, source, None, None, None, None, "failed"))
+        else:
+            rows.append(results[name])
     return spark.createDataFrame(rows, STATUS_SCHEMA)
