@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ordertide.incremental.state import FULL, INCREMENTAL, NO_CHANGE, LoadState
 from ordertide.operators.cleaning import POSITION, clean_incremental
 from ordertide.operators.keys import dedupe_by_key, distinct_new_rows, new_rows
+from ordertide.plans.concurrency import DEFAULT_WORKERS, run_all
 from ordertide.schemas import STAGING_SCHEMAS
 from ordertide.sources.store import TableStore
 
@@ -124,7 +125,6 @@ def load_by_timestamp(
     mark = state.watermark(table)
     first = (not mark.loaded) or (not store.exists(table))
     ts = F.col(ts_col)
-    cap = F.lit(now).cast("timestamp_ntz")
     obs = Observation()
     if first:
         data = _data(clean).observe(obs, F.max(ts).alias("max_event"))
@@ -169,11 +169,18 @@ def load_incremental(
     state: LoadState,
     now: dt.datetime,
     strategies: Mapping[str, Strategy] = DEFAULT_STRATEGIES,
+    workers: int = DEFAULT_WORKERS,
 ) -> list[LoadResult]:
     """Load every table of ``sources`` (staging name -> raw rows, with
-    their extract position for key loads) by its strategy."""
-    results = []
-    for table, raw in sources.items():
-        clean = clean_for_load(raw, table)
-        results.append(load_table(clean, table, strategies[table], store, state, now))
-    return results
+    their extract position for key loads) by its strategy.  Tables load
+    side by side, each writing its data before its state row; if any load
+    fails, the first failure is raised once the others have finished."""
+    tasks = {
+        table: (lambda table=table, raw=raw: load_table(clean_for_load(raw, table), table, strategies[table], store, state, now))
+        for table, raw in sources.items()
+    }
+    outcome = run_all(tasks, workers)
+    for table in sources:
+        if isinstance(outcome[table], BaseException):
+            raise outcome[table]
+    return [outcome[table] for table in sources]

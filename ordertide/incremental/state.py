@@ -9,6 +9,7 @@ writing state leaves the previous state intact.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -83,6 +84,7 @@ class LoadState:
         self.store = store
         self.table = table
         self._marks: dict[str, Watermark] | None = None
+        self._lock = threading.Lock()
 
     @property
     def spark(self) -> SparkSession:
@@ -99,6 +101,10 @@ class LoadState:
         return current_state(h if h is not None else self.spark.createDataFrame([], STATE_SCHEMA))
 
     def _load_marks(self) -> dict[str, Watermark]:
+        with self._lock:
+            return self._read_marks()
+
+    def _read_marks(self) -> dict[str, Watermark]:
         if self._marks is None:
             h = self.history()
             rows = current_state(h).collect() if h is not None else []

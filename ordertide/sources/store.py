@@ -21,6 +21,7 @@ All paths go through Hadoop's FileSystem, so any Hadoop URI works.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -36,6 +37,17 @@ class MissingTable(LookupError):
     """The table has no committed generation."""
 
 
+# One lock per table path: writes to the same table from several driver
+# threads take turns choosing their generation or segment number.
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _table_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
+
 def session_work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.  When it is
     unset and the session runs in local mode, a private folder under the
@@ -131,10 +143,11 @@ class TableStore:
     def replace(self, df: DataFrame, name: str) -> int:
         """Replace the table, schema included, with ``df``; returns the rows
         written.  ``df`` may read the table itself."""
-        gens = self._children(self.table_path(name), _GEN)
-        gen = (gens[-1][0] + 1) if gens else 1
-        gpath = f"{self.table_path(name)}/g{gen:08d}"
-        return self._write(df, f"{gpath}/s00000001")
+        with _table_lock(self.table_path(name)):
+            gens = self._children(self.table_path(name), _GEN)
+            gen = (gens[-1][0] + 1) if gens else 1
+            gpath = f"{self.table_path(name)}/g{gen:08d}"
+            return self._write(df, f"{gpath}/s00000001")
 
     def append(self, df: DataFrame, name: str) -> int:
         """Append ``df`` by column name, cast to the table's types; creates
@@ -155,8 +168,9 @@ class TableStore:
             ]
         )
         gpath = f"{self.table_path(name)}/g{gen:08d}"
-        last = max(n for n, _ in self._children(gpath, _SEG))
-        return self._write(aligned, f"{gpath}/s{last + 1:08d}")
+        with _table_lock(self.table_path(name)):
+            last = max(n for n, _ in self._children(gpath, _SEG))
+            return self._write(aligned, f"{gpath}/s{last + 1:08d}")
 
     def count(self, name: str) -> int:
         return self.read(name).count()
