@@ -39,13 +39,13 @@ class MissingTable(LookupError):
 
 # One lock per table path: writes to the same table from several driver
 # threads take turns choosing their generation or segment number.
-_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS: dict[str, threading.RLock] = {}
 _LOCKS_GUARD = threading.Lock()
 
 
-def _table_lock(path: str) -> threading.Lock:
+def _table_lock(path: str) -> threading.RLock:
     with _LOCKS_GUARD:
-        return _LOCKS.setdefault(path, threading.Lock())
+        return _LOCKS.setdefault(path, threading.RLock())
 
 
 def session_work_root(spark: SparkSession) -> str:
@@ -152,23 +152,23 @@ class TableStore:
     def append(self, df: DataFrame, name: str) -> int:
         """Append ``df`` by column name, cast to the table's types; creates
         the table if it does not exist.  Returns the rows appended."""
-        cur = self._current(name)
-        if cur is None:
-            return self.replace(df, name)
-        gen, _ = cur
-        target = self.schema(name)
-        missing = [f.name for f in target.fields if f.name not in df.columns]
-        extra = [c for c in df.columns if c not in {f.name for f in target.fields}]
-        if extra:
-            raise ValueError(f"columns not in {name}: {extra}")
-        aligned = df.select(
-            *[
-                (F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name)
-                for f in target.fields
-            ]
-        )
-        gpath = f"{self.table_path(name)}/g{gen:08d}"
         with _table_lock(self.table_path(name)):
+            cur = self._current(name)
+            if cur is None:
+                return self.replace(df, name)
+            gen, _ = cur
+            target = self.schema(name)
+            missing = [f.name for f in target.fields if f.name not in df.columns]
+            extra = [c for c in df.columns if c not in {f.name for f in target.fields}]
+            if extra:
+                raise ValueError(f"columns not in {name}: {extra}")
+            aligned = df.select(
+                *[
+                    (F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name)
+                    for f in target.fields
+                ]
+            )
+            gpath = f"{self.table_path(name)}/g{gen:08d}"
             last = max(n for n, _ in self._children(gpath, _SEG))
             return self._write(aligned, f"{gpath}/s{last + 1:08d}")
 
