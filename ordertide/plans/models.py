@@ -199,21 +199,49 @@ def mart_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 def mart_customer(customers_geo: DataFrame, orders_enriched: DataFrame, items_enriched: DataFrame) -> DataFrame:
     """Customer value per (customer id, person id) over customer rows joined
     to their orders and those orders' items.  Late deliveries count joined
-    rows, so a late order with three items counts three times."""
-    o = orders_enriched.select("order_id", "customer_id", "delivery_status")
-    i = items_enriched.select("order_id", "item_total")
-    joined = customers_geo.join(o, "customer_id", "left").join(i, "order_id", "left")
-    return joined.groupBy("customer_id", "customer_unique_id").agg(
+    rows, so a late order with three items counts three times.
+
+    The join is never materialized.  Items are summed per order first (the
+    largest input shrinks to one row per order before any join), orders per
+    customer id next, and customer rows per group last.  Every customer row
+    of a group has the same customer id and therefore the same orders, so
+    with k rows in a group each sum over the joined rows is k times the
+    per-customer sum, averages are unchanged, and distinct orders are the
+    customer's distinct orders."""
+    per_order_items = items_enriched.groupBy("order_id").agg(
+        F.sum("item_total").alias("_value"),
+        F.count("item_total").alias("_valued"),
+        F.count(F.lit(1)).alias("_items"),
+    )
+    orders = orders_enriched.select("order_id", "customer_id", "delivery_status").join(
+        per_order_items, "order_id", "left"
+    )
+    joined_rows = F.greatest(F.coalesce(F.col("_items"), F.lit(0)), F.lit(1))
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("_orders"),
+        F.sum("_value").alias("_value"),
+        F.sum("_valued").alias("_valued"),
+        F.sum(F.when(F.col("delivery_status") == "late", joined_rows)).alias("_late"),
+    )
+    groups = customers_geo.groupBy("customer_id", "customer_unique_id").agg(
         F.min("customer_city").alias("customer_city"),
         F.min("customer_state").alias("customer_state"),
         F.round(F.avg("lat"), 5).alias("lat"),
         F.round(F.avg("lng"), 5).alias("lng"),
-        F.count_distinct("order_id").cast("bigint").alias("total_orders"),
-        F.sum("item_total").cast(SUM_MONEY).alias("lifetime_value"),
-        mean_half_up(F.sum(to_cents(F.col("item_total"))), F.count("item_total"), 2)
-        .cast(SUM_MONEY)
-        .alias("avg_order_value"),
-        F.count_if(F.col("delivery_status") == "late").cast("bigint").alias("late_deliveries"),
+        F.count(F.lit(1)).alias("_k"),
+    )
+    k = F.col("_k")
+    return groups.join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        "customer_unique_id",
+        "customer_city",
+        "customer_state",
+        "lat",
+        "lng",
+        F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        (F.col("_value") * k).cast(SUM_MONEY).alias("lifetime_value"),
+        mean_half_up(to_cents(F.col("_value")), F.col("_valued"), 2).cast(SUM_MONEY).alias("avg_order_value"),
+        (F.coalesce(F.col("_late"), F.lit(0)) * k).cast("bigint").alias("late_deliveries"),
     )
 
 
