@@ -500,3 +500,53 @@ def delivery_days_percentiles_of(orders_enriched: DataFrame, customers: DataFram
 def delivery_days_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = Layers(spark, raw_dir)
     return delivery_days_percentiles_of(layers.table("int_orders_enriched"), layers.table("stg_customers"))
+
+
+# -- shipping -----------------------------------------------------------------
+
+
+def seller_handoff_sla_of(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: item rows, rows whose order reached
+    the carrier, and the share of those handed over after the item's
+    shipping limit.  An order's carrier date and month are its earliest
+    non-NULL ones, so repeated order rows do not multiply items."""
+    per_order = orders.groupBy("order_id").agg(
+        F.min("order_delivered_carrier_date").alias("_carrier"),
+        F.date_format(F.min("order_purchase_timestamp"), "yyyy-MM").alias("order_month"),
+    )
+    rows = items.select("order_id", "seller_id", "shipping_limit_date").join(per_order, "order_id", "inner")
+    handed = F.col("_carrier").isNotNull()
+    late = handed & F.col("shipping_limit_date").isNotNull() & (F.col("_carrier") > F.col("shipping_limit_date"))
+    return (
+        rows.groupBy("seller_id", "order_month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("items"),
+            F.count_if(handed).cast("bigint").alias("handed_over"),
+            F.count_if(late).cast("bigint").alias("late_handoffs"),
+        )
+        .withColumn("late_handoff_rate", ratio_half_up(F.col("late_handoffs"), F.col("handed_over"), 4).cast(SHARE))
+    )
+
+
+def seller_handoff_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
+    layers = Layers(spark, raw_dir)
+    return seller_handoff_sla_of(layers.table("stg_order_items"), layers.table("stg_orders"))
+
+
+def freight_share_by_state_of(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Freight as a share of price plus freight per customer state and
+    month, over fact rows with both parts present; each customer id takes
+    its smallest state."""
+    state = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    rows = fact.filter(F.col("item_total").isNotNull()).join(state, "customer_id", "left")
+    agg = rows.groupBy("customer_state", "order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"),
+        F.sum("freight_value").cast(SUM_MONEY).alias("freight"),
+        F.sum("item_total").cast(SUM_MONEY).alias("item_value"),
+    )
+    return agg.withColumn("freight_share", _share(F.col("freight"), F.col("item_value")))
+
+
+def freight_share_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    layers = Layers(spark, raw_dir)
+    return freight_share_by_state_of(layers.table("fact_order_items"), layers.table("stg_customers"))
