@@ -4,6 +4,7 @@
 single task.  Here the rank of a value is 1 + the number of rows with a
 strictly larger value, computed in four distributed steps:
 
+0. write the rows to the checkpoint folder, since they are read twice;
 1. count rows per distinct value (map-side partial aggregation, so a value
    held by a third of all rows is one row after the first stage);
 2. range-partition the distinct values and write them to the checkpoint
@@ -28,12 +29,20 @@ def global_rank(
     name: str,
     descending: bool = True,
     partitions: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """``df`` with a BIGINT column ``name``: 1 + the number of rows whose
-    ``value`` is strictly larger (smaller when ``descending`` is False)."""
+    ``value`` is strictly larger (smaller when ``descending`` is False).
+    Pass ``materialized=True`` when ``df`` is already a checkpoint or a
+    stored table, so it is not written again."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc() if descending else F.col(value).asc()
+    # The rows are read twice (to count values and to take their ranks), so
+    # they are written once to the checkpoint folder instead of being
+    # recomputed from their sources.
+    if not materialized:
+        df = df.checkpoint(eager=True)
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     ranged = (
         counts.repartitionByRange(n_parts, order)

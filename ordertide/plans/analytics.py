@@ -239,9 +239,10 @@ def top_sellers_by_gmv_of(fact: DataFrame, top: int = 10) -> DataFrame:
         )
         .filter(F.col("gmv").isNotNull())
     )
+    # Written once: the total and the ranks both read it.
     sellers = sellers.checkpoint(eager=True)
     total = sellers.agg(F.sum("gmv").cast(SUM_MONEY).alias("_total")).first()["_total"]
-    ranked = global_rank(sellers, "gmv", "seller_rank").filter(F.col("seller_rank") <= top)
+    ranked = global_rank(sellers, "gmv", "seller_rank", materialized=True).filter(F.col("seller_rank") <= top)
     total_cents = to_cents(F.lit(total).cast(SUM_MONEY))
     return ranked.select(
         "seller_id",
