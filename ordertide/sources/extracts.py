@@ -37,8 +37,11 @@ MISSING_TOKENS = (
 )
 
 
-def extract_path(folder: str, table: str) -> str:
-    return f"{folder.rstrip('/')}/{table}.parquet"
+FORMATS = ("parquet", "csv")
+
+
+def extract_path(folder: str, table: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{table}.{fmt}"
 
 
 def with_position(df: DataFrame) -> DataFrame:
@@ -50,30 +53,49 @@ def with_position(df: DataFrame) -> DataFrame:
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def extract_format(spark: SparkSession, folder: str, table: str) -> str | None:
+    """'parquet' or 'csv', whichever extract of ``table`` exists (Parquet
+    first), or None."""
+    for fmt in FORMATS:
+        if _exists(spark, extract_path(folder, table, fmt)):
+            return fmt
+    return None
+
+
 def read_extract(spark: SparkSession, folder: str, table: str, position: bool = False) -> DataFrame:
-    """Read the Parquet extract ``table`` from ``folder``."""
+    """Read the extract ``table`` from ``folder``: ``<table>.parquet``, or
+    else ``<table>.csv`` with inferred column types."""
+    fmt = extract_format(spark, folder, table) or "parquet"
+    if fmt == "csv":
+        return read_csv_inferred(spark, extract_path(folder, table, "csv"), position=position)[0]
     df = spark.read.parquet(extract_path(folder, table))
     return with_position(df) if position else df
 
 
 def extract_exists(spark: SparkSession, folder: str, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(extract_path(folder, table))
-    return bool(p.getFileSystem(conf).exists(p))
+    return extract_format(spark, folder, table) is not None
 
 
 def list_extracts(spark: SparkSession, folder: str, prefix: str = "raw_") -> list[str]:
-    """Names of the Parquet extracts in ``folder`` starting with ``prefix``."""
+    """Names of the extracts (Parquet or CSV) in ``folder`` starting with
+    ``prefix``."""
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(conf)
-    names = []
+    names = set()
     for st in fs.listStatus(p):
         n = st.getPath().getName()
-        if n.startswith(prefix) and n.endswith(".parquet"):
-            names.append(n[: -len(".parquet")])
+        for fmt in FORMATS:
+            if n.startswith(prefix) and n.endswith(f".{fmt}"):
+                names.add(n[: -len(fmt) - 1])
     return sorted(names)
 
 
@@ -134,6 +156,60 @@ def read_csv_extract(
     return out, obs
 
 
+def _text_reader(spark: SparkSession, multiline: bool):
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", multiline)
+        .option("escape", '"')
+        .option("quote", '"')
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def infer_types(df: DataFrame) -> T.StructType:
+    """Column types of text columns from one aggregate: BIGINT when every
+    non-NULL value is a whole number, DOUBLE when every one is a number,
+    otherwise text.  Dates stay text here; cleaning parses them per value."""
+    cols = [c for c in df.columns if c != POSITION]
+    whole = r"^[+-]?[0-9]+$"
+    number = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c)
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.count_if(v.rlike(whole) & v.try_cast("bigint").isNotNull()).alias(f"w{i}"),
+            F.count_if(v.rlike(number)).alias(f"d{i}"),
+        ]
+    r = df.agg(*aggs).first() if aggs else None
+    fields = []
+    for i, c in enumerate(cols):
+        n, w, d = r[f"n{i}"], r[f"w{i}"], r[f"d{i}"]
+        t = T.LongType() if n and w == n else T.DoubleType() if n and d == n else T.StringType()
+        fields.append(T.StructField(c, t, True))
+    return T.StructType(fields)
+
+
+def read_csv_inferred(
+    spark: SparkSession,
+    path: str,
+    multiline: bool = True,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+    position: bool = False,
+) -> tuple[DataFrame, Observation]:
+    """Read a headered CSV whose schema is not declared: every field as
+    text, missing-value tokens as NULL, then column types inferred from the
+    whole file by :func:`infer_types`."""
+    header = _text_reader(spark, multiline).csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    probe, _ = read_csv_extract(spark, path, text, multiline, tokens)
+    return read_csv_extract(spark, path, infer_types(probe), multiline, tokens, position)
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write rows as a headered CSV extract: text fields with quotes,
     separators or line breaks quoted with inner quotes doubled, empty text
