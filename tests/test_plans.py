@@ -37,3 +37,23 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = Layers(spark, sf001).table("stg_orders").select("order_id")
     text = plan_text(df)
     assert "ReadSchema: struct<order_id:string,customer_id:string" in text or "order_status" in text
+
+
+def test_first_row_per_key_combines_before_the_shuffle(spark):
+    from ordertide.operators.keys import dedupe_by_key
+
+    # Made-up rows: one key holds a third of them.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i, (0, i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v int, _extract_pos struct<file:int,row:int>")
+    out = dedupe_by_key(df, ["k"])
+    text = plan_text(out)
+    assert "partial_min_by" in text and "Window" not in text
+    assert out.filter("k = 'hot'").first()["v"] == 0
+
+
+def test_hot_keys_finds_a_key_holding_a_third_of_rows(spark):
+    from ordertide.plans.approx import hot_keys
+
+    rows = [("hot",) if i % 3 == 0 else (f"k{i % 997}",) for i in range(30000)] + [(None,)] * 600
+    got = {r["k"]: r["approx_rows"] for r in hot_keys(spark.createDataFrame(rows, "k string"), "k").collect()}
+    assert got == {"hot": 10000, None: 600}
