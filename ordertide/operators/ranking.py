@@ -36,7 +36,6 @@ def global_rank(
     Pass ``materialized=True`` when ``df`` is already a checkpoint or a
     stored table, so it is not written again."""
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     # The rows are read twice (to count values and to take their ranks), so
     # they are written once to the checkpoint folder instead of being
@@ -44,8 +43,11 @@ def global_rank(
     if not materialized:
         df = df.checkpoint(eager=True)
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    # Without an explicit count, adaptive execution may merge adjacent
+    # ranges; merged ranges stay in order, so the offsets below still hold.
+    by_range = counts.repartitionByRange(partitions, order) if partitions else counts.repartitionByRange(order)
     ranged = (
-        counts.repartitionByRange(n_parts, order)
+        by_range
         .withColumn("_range", F.spark_partition_id())
         .checkpoint(eager=True)
     )

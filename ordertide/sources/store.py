@@ -49,21 +49,19 @@ def _table_lock(path: str) -> threading.RLock:
 
 
 def session_work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.  When it is
-    unset and the session runs in local mode, a private folder under the
-    system temporary directory is made and registered, as tests need."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder, when one was set on it).  When neither is set and the
+    session runs in local mode, a private folder under the system temporary
+    directory is made and registered as the checkpoint folder, as tests
+    need; on a cluster that is an error, since executors could not reach
+    it."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        jdir = spark.sparkContext.getCheckpointDir()
-        root = jdir if jdir else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="ordertide-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

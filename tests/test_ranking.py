@@ -21,8 +21,14 @@ def test_random_values(spark):
     rows = [(i, rnd.choice([None] + list(range(40)))) for i in range(3000)]
     df = spark.createDataFrame(rows, "id int, v int")
     ours = {r["id"]: r["rk"] for r in global_rank(df, "v", "rk", partitions=5).collect()}
+    sized = {r["id"]: r["rk"] for r in global_rank(df, "v", "rk").collect()}
+    ascending = {r["id"]: r["rk"] for r in global_rank(df, "v", "rk", descending=False).collect()}
+    plain_up = {
+        r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last()))).collect()
+    }
+    assert ascending == plain_up
     plain = {
         r["id"]: r["rk"]
         for r in df.withColumn("rk", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()
     }
-    assert ours == plain
+    assert ours == plain and sized == plain
