@@ -15,7 +15,7 @@ from typing import TypeVar
 
 R = TypeVar("R")
 
-DEFAULT_WORKERS = 4
+DEFAULT_WORKERS = 8
 
 
 def run_all(tasks: Mapping[str, Callable[[], R]], workers: int = DEFAULT_WORKERS) -> dict[str, R | BaseException]:

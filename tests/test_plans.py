@@ -33,10 +33,18 @@ def test_model_plans_stay_in_the_jvm(spark, sf001, name):
     assert "SinglePartition" not in text
 
 
-def test_scan_reads_only_needed_columns(spark, sf001):
-    df = Layers(spark, sf001).table("stg_orders").select("order_id")
-    text = plan_text(df)
-    assert "ReadSchema: struct<order_id:string,customer_id:string" in text or "order_status" in text
+def test_scans_read_only_needed_columns(spark, sf001):
+    from ordertide.plans.models import int_order_items_enriched, int_orders_enriched, mart_seller
+    from ordertide.sources.store import TableStore
+
+    layers = Layers(spark, sf001)
+    store = TableStore.fresh(spark, "test-pruning")
+    for name in ("stg_order_items", "stg_products", "stg_sellers", "stg_orders"):
+        store.replace(layers.table(name), name)
+    ie = int_order_items_enriched(store.read("stg_order_items"), store.read("stg_products"), store.read("stg_sellers"))
+    text = plan_text(mart_seller(ie, int_orders_enriched(store.read("stg_orders"))))
+    assert "ReadSchema: struct<product_id:string>" in text
+    assert "product_description_length" not in text and "order_approved_at" not in text
 
 
 def test_first_row_per_key_combines_before_the_shuffle(spark):
