@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,12 @@ def parse_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
     return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(T.DecimalType(precision, scale)))
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime.  Built from text, so no
+    time zone (the Python process's or the session's) can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
 def parse_long(c: Column) -> Column:
     """Text to BIGINT through an exact decimal, so '7' and '7.0' agree and
     '7.5' is NULL rather than truncated."""

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ordertide.functions.parse import timestamp_literal
 from ordertide.incremental.state import FULL, INCREMENTAL, NO_CHANGE, LoadState
 from ordertide.operators.cleaning import POSITION, clean_incremental
 from ordertide.operators.keys import dedupe_by_key, distinct_new_rows, new_rows
@@ -134,7 +135,7 @@ def load_by_timestamp(
     else:
         since = mark.max_event_at
         fresh = distinct_new_rows(_data(clean), store.read(table))
-        in_window = ts.isNotNull() & (ts >= F.lit(since).cast("timestamp_ntz")) if since is not None else F.lit(True)
+        in_window = ts.isNotNull() & (ts >= timestamp_literal(since)) if since is not None else F.lit(True)
         tagged = fresh.withColumn("_take", in_window).observe(
             obs,
             F.count_if(~F.col("_take")).alias("skipped"),

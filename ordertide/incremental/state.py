@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertide.functions.parse import timestamp_literal
 from ordertide.sources.store import MissingTable, TableStore
 
 STATE_TABLE = "pipeline_watermark"
@@ -68,7 +69,7 @@ def read_watermarks(spark: SparkSession, history: DataFrame | None, names: Seque
     cur = current_state(history).select("table_name", "last_loaded_at", "run_number")
     return wanted.join(cur, "table_name", "left").select(
         "table_name",
-        F.coalesce(F.col("last_loaded_at"), F.lit(NEVER_LOADED_AT).cast("timestamp_ntz")).alias("last_loaded_at"),
+        F.coalesce(F.col("last_loaded_at"), timestamp_literal(NEVER_LOADED_AT)).alias("last_loaded_at"),
         F.coalesce(F.col("run_number"), F.lit(NEVER_RUN)).cast("bigint").alias("run_number"),
     )
 
