@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from ordertide.incremental.loads import load_incremental
 from ordertide.incremental.state import LoadState
+from ordertide.operators.quality import quality_issues
 from ordertide.plans import checks, refresh
 from ordertide.plans.staging import load_staging
 from ordertide.schemas import DEFAULT_MANIFEST
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.step == "quality":
         report = refresh.raw_quality(spark, args.raw)
         report.show(truncate=False)
+        quality_issues(report).show(100, truncate=False)
         failed = report.first()["report_status"] == "FAIL"
     elif args.step == "stage":
         status = load_staging(spark, args.raw, TableStore(spark, args.warehouse))

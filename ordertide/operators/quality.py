@@ -186,6 +186,27 @@ def quality_report(
     return spark.createDataFrame([tuple(r) + (overall,) for r in rows], schema)
 
 
+def quality_issues(report: DataFrame) -> DataFrame:
+    """One row per problem found by :func:`quality_report`: a missing table,
+    NULL keys, or duplicate keys, with a readable description."""
+    missing = report.filter(F.col("row_count").isNull()).select(
+        "table_name", F.lit(FAIL).alias("severity"), F.lit("table is missing").alias("issue")
+    )
+    nulls = report.filter(F.col("null_keys") > 0).select(
+        "table_name",
+        F.lit(FAIL).alias("severity"),
+        F.format_string("%d rows with a NULL %s", F.col("null_keys"), F.col("key_column")).alias("issue"),
+    )
+    dups = report.filter(F.col("duplicate_keys") > 0).select(
+        "table_name",
+        F.lit(WARN).alias("severity"),
+        F.format_string("%d surplus rows with a repeated %s", F.col("duplicate_keys"), F.col("key_column")).alias(
+            "issue"
+        ),
+    )
+    return missing.unionByName(nulls).unionByName(dups)
+
+
 def with_run_status(checks: DataFrame, failed: bool = False) -> DataFrame:
     """Add ``run_status``: FAIL if a model failed, else WARN if any table is
     not PASS, else PASS.  ``checks`` has one row per checked table."""

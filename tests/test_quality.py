@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from ordertide.operators.quality import duplicate_rows, duplicate_summary, key_check, null_profile, table_profile
+from ordertide.operators.quality import (
+    duplicate_rows,
+    duplicate_summary,
+    key_check,
+    null_profile,
+    quality_issues,
+    quality_report,
+    table_profile,
+)
 
 
 def keys_df(spark):
@@ -33,3 +41,15 @@ def test_profiles(spark):
     assert (p["row_count"], p["column_count"], p["null_cells"], str(p["null_cell_pct"])) == (3, 2, 3, "50.00")
     cols = {r["column_name"]: (r["null_count"], str(r["null_pct"])) for r in null_profile(df, "t").collect()}
     assert cols == {"s": (1, "33.3"), "n": (2, "66.7")}
+
+
+def test_report_lists_missing_tables_and_key_problems(spark):
+    tables = {"t": keys_df(spark), "gone": None}
+    report = quality_report(spark, tables, {"t": ["k"], "gone": ["id"]})
+    assert {r["report_status"] for r in report.collect()} == {"FAIL"}
+    issues = sorted((r["table_name"], r["severity"], r["issue"]) for r in quality_issues(report).collect())
+    assert issues == [
+        ("gone", "FAIL", "table is missing"),
+        ("t", "FAIL", "2 rows with a NULL k"),
+        ("t", "WARN", "2 surplus rows with a repeated k"),
+    ]
