@@ -9,7 +9,10 @@ one complete Spark write with its ``_SUCCESS`` marker:
                              s00000002/part-*.parquet   (an append)
 
 Replacing writes a new generation; appending writes a new segment of the
-current one.  Readers take the newest generation whose first segment is
+current one.  A generation may be partitioned by columns (for example the
+order year of a mart), so readers filtering on them skip whole folders;
+such a generation keeps its schema in ``_schema.json``, so column order and
+types survive the folder layout.  Readers take the newest generation whose first segment is
 complete, and every complete segment in it, so a failed write leaves the
 previous content readable and a table may be replaced by a query over
 itself.  Earlier generations stay on disk, so DataFrames still reading them
@@ -20,6 +23,7 @@ All paths go through Hadoop's FileSystem, so any Hadoop URI works.
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 import uuid
@@ -121,31 +125,69 @@ class TableStore:
             raise MissingTable(name)
         return cur[1]
 
+    def _layout(self, gpath: str) -> tuple[T.StructType, list[str]] | None:
+        """Schema and partition columns of a partitioned generation."""
+        fs, p = self._fs(f"{gpath}/_schema.json")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        meta = json.loads(text)
+        return T.StructType.fromJson(meta["schema"]), list(meta["partition_by"])
+
+    def _write_layout(self, gpath: str, schema: T.StructType, partition_by: list[str]) -> None:
+        fs, p = self._fs(f"{gpath}/_schema.json")
+        out = fs.create(p, True)
+        try:
+            out.write(json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by}).encode("utf-8"))
+        finally:
+            out.close()
+
     def schema(self, name: str) -> T.StructType:
-        return self.spark.read.parquet(self.segments(name)[0]).schema
+        segs = self.segments(name)
+        layout = self._layout(segs[0].rsplit("/", 1)[0])
+        return layout[0] if layout else self.spark.read.parquet(segs[0]).schema
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """The table's current rows; only ``columns`` if given (pruned at the
         scan)."""
         segs = self.segments(name)
-        schema = self.spark.read.parquet(segs[0]).schema
-        df = self.spark.read.schema(schema).parquet(*segs)
+        layout = self._layout(segs[0].rsplit("/", 1)[0])
+        if layout is None:
+            schema = self.spark.read.parquet(segs[0]).schema
+            df = self.spark.read.schema(schema).parquet(*segs)
+        else:
+            schema, _ = layout
+            parts = [self.spark.read.schema(schema).option("basePath", s).parquet(s) for s in segs]
+            df = parts[0]
+            for part in parts[1:]:
+                df = df.unionByName(part)
+            df = df.select(*schema.fieldNames())
         return df.select(*columns) if columns else df
 
     # -- writes ---------------------------------------------------------------
-    def _write(self, df: DataFrame, path: str) -> int:
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return int(obs.get["rows"])
 
-    def replace(self, df: DataFrame, name: str) -> int:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace the table, schema included, with ``df``; returns the rows
-        written.  ``df`` may read the table itself."""
+        written.  ``df`` may read the table itself.  With ``partition_by``,
+        rows are laid out in folders by those columns."""
         with _table_lock(self.table_path(name)):
             gens = self._children(self.table_path(name), _GEN)
             gen = (gens[-1][0] + 1) if gens else 1
             gpath = f"{self.table_path(name)}/g{gen:08d}"
-            return self._write(df, f"{gpath}/s00000001")
+            if partition_by:
+                self._write_layout(gpath, df.schema, list(partition_by))
+            return self._write(df, f"{gpath}/s00000001", list(partition_by or []))
 
     def append(self, df: DataFrame, name: str) -> int:
         """Append ``df`` by column name, cast to the table's types; creates
@@ -168,7 +210,8 @@ class TableStore:
             )
             gpath = f"{self.table_path(name)}/g{gen:08d}"
             last = max(n for n, _ in self._children(gpath, _SEG))
-            return self._write(aligned, f"{gpath}/s{last + 1:08d}")
+            layout = self._layout(gpath)
+            return self._write(aligned, f"{gpath}/s{last + 1:08d}", layout[1] if layout else None)
 
     def count(self, name: str) -> int:
         return self.read(name).count()

@@ -48,3 +48,17 @@ def test_refresh_stops_after_a_failed_model(spark, sf001):
     rows = {r["table_name"]: r for r in checks.collect()}
     assert {r["run_status"] for r in rows.values()} == {"FAIL"}
     assert rows["mart_seller"]["status"] == "ERROR" and rows["mart_orders"]["status"] == "WARN"
+
+
+def test_year_partitioned_marts_read_back_whole(spark, odd):
+    from compare import assert_same, duck
+    from ordertide.plans.oracle import reference_sql
+    from ordertide.plans.refresh import PARTITIONING, refresh_models
+
+    store = TableStore.fresh(spark, "test-partitioned-refresh")
+    load_staging(spark, odd, store)
+    refresh_models(store)
+    con = duck(odd)
+    for name in ("fact_order_items", "mart_seller"):
+        assert name in PARTITIONING
+        assert_same(store.read(name), con, reference_sql(name))

@@ -29,3 +29,17 @@ def test_failed_write_leaves_previous_content(spark):
     except Exception:
         pass
     assert [r["n"] for r in store.read("t").collect()] == [1]
+
+
+def test_partitioned_tables_keep_columns_and_types(spark):
+    store = TableStore.fresh(spark, "test-partitioned")
+    df = spark.createDataFrame([("a", 2023, 1.5), ("b", None, 2.5), ("c", 2024, 3.5)], "s string, y bigint, v double")
+    assert store.replace(df, "t", partition_by=["y"]) == 3
+    assert store.append(spark.createDataFrame([(4.5, "d", 2023)], "v double, s string, y bigint"), "t") == 1
+    got = store.read("t")
+    assert got.dtypes == [("s", "string"), ("y", "bigint"), ("v", "double")]
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 2023, 1.5), ("b", None, 2.5), ("c", 2024, 3.5), ("d", 2023, 4.5)]
+    plan = got.filter("y = 2024")._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    assert re.search(r"PartitionFilters: \[[^\]]*y#", plan)
