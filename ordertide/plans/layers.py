@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.plans.models import MODEL_FUNCTIONS, MODEL_INPUTS
+from ordertide.plans.models import MODEL_FUNCTIONS, MODEL_INPUTS, MODEL_PARTITIONING
 from ordertide.plans.staging import staged_from_raw
 from ordertide.schemas import STAGING_TABLES
 from ordertide.sources.store import TableStore
@@ -43,7 +43,7 @@ class Layers:
         else:
             raise KeyError(f"unknown table {name!r}")
         if self.persist:
-            self.store.replace(df, name)
+            self.store.replace(df, name, MODEL_PARTITIONING.get(name))
             df = self.store.read(name)
         self._tables[name] = df
         return df
@@ -58,5 +58,5 @@ def build_and_write(spark: SparkSession, raw_dir: str, name: str, label: str | N
     store under the session's work folder, and return it read back."""
     store = TableStore.fresh(spark, label or name)
     df = Layers(spark, raw_dir).table(name)
-    store.replace(df, name)
+    store.replace(df, name, MODEL_PARTITIONING.get(name))
     return store.read(name)

@@ -351,3 +351,13 @@ MODEL_FUNCTIONS = {
 
 # Build order: every model after the tables it reads.
 MODEL_ORDER = tuple(MODEL_FUNCTIONS)
+
+# Models written in folders by purchase year, so readers of one year skip
+# the others.
+MODEL_PARTITIONING = {
+    "fact_order_items": ["order_year"],
+    "mart_delivery_reviews": ["order_year"],
+    "mart_payments": ["order_year"],
+    "mart_product": ["order_year"],
+    "mart_seller": ["order_year"],
+}

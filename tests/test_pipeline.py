@@ -53,12 +53,13 @@ def test_refresh_stops_after_a_failed_model(spark, sf001):
 def test_year_partitioned_marts_read_back_whole(spark, odd):
     from compare import assert_same, duck
     from ordertide.plans.oracle import reference_sql
-    from ordertide.plans.refresh import PARTITIONING, refresh_models
+    from ordertide.plans.models import MODEL_PARTITIONING
+    from ordertide.plans.refresh import refresh_models
 
     store = TableStore.fresh(spark, "test-partitioned-refresh")
     load_staging(spark, odd, store)
     refresh_models(store)
     con = duck(odd)
     for name in ("fact_order_items", "mart_seller"):
-        assert name in PARTITIONING
+        assert name in MODEL_PARTITIONING
         assert_same(store.read(name), con, reference_sql(name))
