@@ -7,8 +7,8 @@ resumes where it stopped:
 * reviews: per-row cleanup, then a stateful ``dropDuplicates`` over all
   columns into a file sink -- exactly once, late and undated rows kept;
 * items: per micro-batch, the first row of each key by extract position,
-  anti-joined against the target before it is appended, so a replayed
-  batch appends nothing twice;
+  anti-joined against the target's keys (narrowed to the batch's keys
+  first) before it is appended, so a replayed batch appends nothing twice;
 * seller-month sales: the cleaned item stream joined to the staged orders'
   purchase months, with running totals rewritten to a table each batch;
 * order status counts: ``dropDuplicates`` on (status, order) feeding a
@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.functions.business import item_total
 from ordertide.operators import cleaning
-from ordertide.operators.keys import dedupe_by_key, new_rows
+from ordertide.operators.keys import dedupe_by_key, join_null_safe, new_rows
 from ordertide.schemas import STAGING_SCHEMAS
 from ordertide.sources.extracts import with_position
 from ordertide.sources.store import TableStore
@@ -113,7 +113,14 @@ def ingest_first_per_key(
         clean = cleaning.clean_incremental(batch, schema)
         first = dedupe_by_key(clean, keys).drop(cleaning.POSITION)
         if store.exists(table):
-            first = new_rows(first, store.read(table, list(keys)), keys)
+            # Only stored keys that occur in this batch can match.  The batch
+            # is the small side, so this semi join can be a broadcast and the
+            # target's keys are filtered where they are read, not shuffled.
+            # Both sides hold cleaned keys, so plain null-safe equality here
+            # agrees with the normalized comparison of the anti join.
+            batch_keys = first.select(*keys).dropDuplicates()
+            stored = join_null_safe(store.read(table, list(keys)), batch_keys, keys, "left_semi")
+            first = new_rows(first, stored, keys)
         store.append(first, table)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
