@@ -80,3 +80,11 @@ def hash_grams(hashes: np.ndarray, k: int) -> np.ndarray:
     for j in range(1, k):
         total += hashes[j : j + n] * _SEEDS[256 + j]
     return mix(total)
+
+
+def hash_grams_at(hashes: np.ndarray, starts: np.ndarray, k: int) -> np.ndarray:
+    """As :func:`hash_grams`, only for the ``k`` words from each of ``starts``."""
+    total = np.zeros(len(starts), _U)
+    for j in range(k):
+        total += hashes[starts + j] * _SEEDS[256 + j]
+    return mix(total)
