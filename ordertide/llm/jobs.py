@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import decontaminate, license_scan, line_dedup, packing, quality, secret_scan, sharding, warc
+from ordertide.llm import decontaminate, license_scan, line_dedup, lm_score, ngram_join, packing, quality, secret_scan, sharding, warc
 from ordertide.llm.rows import read_table
 
 
@@ -90,3 +90,14 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     base = text(F.filter("secrets", lambda s: s["kind"] != "guess"))
     return found.select("doc_id", *(F.size(kinds(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")), F.sha2(base.cast("binary"), 256).alias("base_sha256"), text(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, linked by 85 % of shared 4-word shingles."""
+    found = ngram_join.similar_groups(read_table(spark, folder, "documents", "doc_id", "text"), k=4, percent=85)
+    return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def corpus_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a network trained on all documents finds each of them."""
+    return lm_score.score(read_table(spark, folder, "documents", "doc_id", "text"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
+from ordertide.llm.rows import written
 from ordertide.sources.store import session_work_root
 
 END = "\r\n\r\n"
@@ -47,6 +48,8 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url: st
         F.sha1(body.cast("binary")).alias("digest"),
     )
     repeated = rows.filter(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.max("number").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Written first, so that Spark knows its size and spares the payloads a shuffle where it is small.
+    repeated = written(repeated, "payloads")
     rows = rows.join(repeated, "digest", "left")
     revisit = F.coalesce(F.col("size") >= LEAST_REVISIT, F.lit(False)) & F.col("first").isNotNull() & ~F.col("number").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END))
