@@ -11,20 +11,19 @@ the bitmap has them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.rows import KEY, keyed, slices, written
+from ordertide.llm.rows import BITMAP_POWER, KEY, bitmap, bits_of, keyed, slices, written
 from ordertide.llm.words import ALPHANUMERIC, hash_grams, hash_grams_at, hash_words
 
 SPAN, GRAM = 10, 5
-#: Bits of the bitmap, as a power of two: 2 MB.  A benchmark of many millions
-#: of windows fills it; more windows then reach the join, with equal results.
-BITMAP_POWER = 24
 
 
 def _minima(hashes: np.ndarray) -> np.ndarray:
@@ -68,29 +67,25 @@ def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield pa.record_batch([items, pa.array(np.full(own.sum(), length, np.int32)), pa.array(_bits(prints[own])), pa.array(whole[own].view(np.int64))], ["item", "length", "bit", "hash"])
 
 
-def _candidates(known: Callable[[], np.ndarray], lengths: list[int]) -> Callable:
+def _candidates(known: Broadcast, lengths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's number of words, and its windows that may be the benchmark's."""
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        has = np.unpackbits(known(), bitorder="little").view(bool)
-        for batch in batches:
-            for part, texts in slices(batch):
-                hashes, bounds = hash_words(texts, ALPHANUMERIC)
-                found = [(*_windows(hashes, bounds, n, has), n) for n in lengths]
-                text = np.concatenate([f[0] for f in found])
-                order = np.argsort(text, kind="stable")
-                spans = pa.StructArray.from_arrays(
-                    [
-                        pa.array(np.concatenate([f[1] for f in found])[order].astype(np.int32)),
-                        pa.array(np.concatenate([np.full(len(f[0]), f[4], np.int32) for f in found])[order]),
-                        pa.array(np.concatenate([f[3] for f in found])[order].view(np.int64)),
-                    ],
-                    ["start", "length", "hash"],
-                )
-                at = np.searchsorted(text[order], np.arange(part.num_rows + 1)).astype(np.int32)
-                yield pa.record_batch([*(part.column(k) for k in (*KEY, "id")), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(at), spans)], [*KEY, "id", "n_words", "spans"])
-
-    return of
+    has = bits_of(known)
+    for batch in batches:
+        for part, texts in slices(batch):
+            hashes, bounds = hash_words(texts, ALPHANUMERIC)
+            found = [(*_windows(hashes, bounds, n, has), n) for n in lengths]
+            text = np.concatenate([f[0] for f in found])
+            order = np.argsort(text, kind="stable")
+            spans = pa.StructArray.from_arrays(
+                [
+                    pa.array(np.concatenate([f[1] for f in found])[order].astype(np.int32)),
+                    pa.array(np.concatenate([np.full(len(f[0]), f[4], np.int32) for f in found])[order]),
+                    pa.array(np.concatenate([f[3] for f in found])[order].view(np.int64)),
+                ],
+                ["start", "length", "hash"],
+            )
+            at = np.searchsorted(text[order], np.arange(part.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([*(part.column(k) for k in (*KEY, "id")), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(at), spans)], [*KEY, "id", "n_words", "spans"])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id") -> DataFrame:
@@ -101,20 +96,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     Words are runs of letters and digits, A-Z in either case.  Null and empty
     texts have no words, and items without words match nothing.
     """
-    spark = docs.sparkSession
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     windows = written(items.mapInArrow(_benchmark_windows, "item string, length int, bit bigint, hash bigint"), "benchmark")
-    # At most 2 ** (BITMAP_POWER - 6) rows, whatever the benchmark's size.
-    set_bits = windows.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).collect()
-    bitmap = np.zeros(1 << (BITMAP_POWER - 6), np.int64)
-    for row in set_bits:
-        bitmap[row["at"]] = row["bits"]
+    known = bitmap(windows, "bit")
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]
-    shared = spark.sparkContext.broadcast(bitmap.view(np.uint8))
     source = keyed(docs, id_column).select(*KEY, F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     spans = "array<struct<start:int,length:int,hash:bigint>>"
-    found = written(source.mapInArrow(_candidates(lambda: shared.value, lengths or [SPAN]), f"{KEY[0]} bigint, {KEY[1]} int, id {kind}, n_words bigint, spans {spans}"), "passages")
+    found = written(source.mapInArrow(functools.partial(_candidates, known, lengths or [SPAN]), f"{KEY[0]} bigint, {KEY[1]} int, id {kind}, n_words bigint, spans {spans}"), "passages")
     by_window = windows.groupBy("length", "hash").agg(F.collect_set("item").alias("items"))
     hits = found.select(*KEY, F.inline("spans")).join(by_window, ["length", "hash"]).groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     words = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))))

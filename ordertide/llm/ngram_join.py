@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import components
-from ordertide.llm.rows import KEY, keyed, slices, written
+from ordertide.llm.rows import BITMAP_POWER, KEY, bitmap, bits_of, keyed, slices, written
 from ordertide.llm.words import BLANK_SEPARATED, hash_grams, hash_grams_at, hash_words, mix
 
 GROUPS = 128
@@ -178,6 +179,16 @@ def _search(percent: int, nearest: bool, batches: Iterator[pa.RecordBatch]) -> I
         yield found(rest)
 
 
+def _key_bit() -> Column:
+    return F.shiftrightunsigned(KEY[0], 64 - BITMAP_POWER)
+
+
+def _wanted(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    has = bits_of(known)
+    for batch in batches:
+        yield batch.filter(pa.array(has[batch.column("bit").to_numpy()])).select([*KEY, "text"])
+
+
 def _verified(k: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch, "text_a"):
@@ -225,7 +236,10 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     def verified(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
         needed = written(needed.join(sets, "set").select("set", "row.*"), "needed")
-        texts = written(rows.join(needed, KEY).select("set", "text").dropDuplicates(["set"]), "texts")
+        # Only texts that a pair needs are dealt out by key.
+        wanted = bitmap(needed.select(_key_bit().alias("bit")), "bit")
+        some = rows.select(*KEY, _key_bit().alias("bit"), "text").mapInArrow(functools.partial(_wanted, wanted), f"{KEY[0]} bigint, {KEY[1]} int, text binary")
+        texts = written(some.join(needed, KEY).select("set", "text").dropDuplicates(["set"]), "texts")
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return written(both.mapInArrow(functools.partial(_verified, k, percent), "a bigint, b bigint"), "similar")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from ordertide.sources.store import session_work_root
 #: Names of the two columns that identify a row; see :func:`keyed`.
 KEY = ["__row_a", "__row_b"]
 
+#: Bits of a bitmap of hashes, as a power of two: 2 MB.  Many millions of hashes
+#: fill it; more rows then pass it and reach the join behind it, with equal results.
+BITMAP_POWER = 24
+
 #: Bytes of text that one step of a vectorized pass works on.
 STEP_BYTES = 4 << 20
 
@@ -54,3 +60,18 @@ def slices(batch: pa.RecordBatch, column: str = "text", step: int = STEP_BYTES)
         to = max(at + 1, int(ends.searchsorted(done + step, "right")))
         yield batch.slice(at, to - at), texts.slice(at, to - at)
         at = to
+
+
+def bitmap(df: DataFrame, bit: str) -> Broadcast:
+    """A bitmap of fixed size for all executors, set where column ``bit`` (from
+    0 to 2 ** BITMAP_POWER - 1) has a value; see :func:`bits_of`."""
+    # One row for each 64 bits, so the driver gets 2 ** (BITMAP_POWER - 6) rows at most.
+    parts = df.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(`{bit}` % 64 as int))")).alias("bits"))
+    out = np.zeros(1 << (BITMAP_POWER - 6), np.int64)
+    for row in parts.collect():
+        out[row["at"]] = row["bits"]
+    return df.sparkSession.sparkContext.broadcast(out.view(np.uint8))
+
+
+def bits_of(shared: Broadcast) -> np.ndarray:
+    return np.unpackbits(shared.value, bitorder="little").view(bool)
