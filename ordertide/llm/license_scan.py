@@ -25,9 +25,9 @@ PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights res
 #: Families: priority, keyword, label, expression.  Words are lower case and
 #: divided by one blank, so "Apache-2.0" reads "apache 2 0".
 NOTICES = r"""
-9 apache | apache-2.0 | apache (software )?(license|licence) (version |v )?2( 0)?|apache 2 0|licenses license 2 0
-9 apache | apache-1.1 | apache (software )?(license|licence) (version |v )?1 1|apache 1 1
-9 apache | apache-1.0 | apache (software )?(license|licence) (version |v )?1 0|apache 1 0
+9 apache | apache-2.0 | apache (software )?(license|licence) (version |v ?)?2( 0)?|apache 2 0|licenses license 2 0
+9 apache | apache-1.1 | apache (software )?(license|licence) (version |v ?)?1 1|apache 1 1
+9 apache | apache-1.0 | apache (software )?(license|licence) (version |v ?)?1 0|apache 1 0
 5 apache | apache | apache (software )?(license|licence)
 9 mit | mit | (under|of) the (terms of the )?mit (license|licence)|the mit (license|licence) mit|(license|licence|identifier) mit
 5 mit | mit | mit (license|licence)
@@ -42,13 +42,13 @@ NOTICES = r"""
 8 redistribution | bsd | redistribution and use in source and binary forms with or without modification are permitted
 9 endorse | bsd-3-clause | neither the name of .{1,80}? nor the names of its contributors may be used to endorse
 9 isc | isc | isc (license|licence)|(license|licence|identifier) isc
-9 mozilla | mpl-1.0 | mozilla public (license|licence) (version |v )?1 0
-9 mozilla | mpl-1.1 | mozilla public (license|licence) (version |v )?1 1
-9 mozilla | mpl-2.0 | mozilla public (license|licence) (version |v )?2( 0)?
+9 mozilla | mpl-1.0 | mozilla public (license|licence) (version |v ?)?1 0
+9 mozilla | mpl-1.1 | mozilla public (license|licence) (version |v ?)?1 1
+9 mozilla | mpl-2.0 | mozilla public (license|licence) (version |v ?)?2( 0)?
 5 mozilla | mpl | mozilla public (license|licence)
-9 mpl | mpl-2.0 | mpl (v )?2( 0)?
-9 eclipse | epl-1.0 | eclipse public (license|licence) (version |v )?1( 0)?
-9 eclipse | epl-2.0 | eclipse public (license|licence) (version |v )?2( 0)?
+9 mpl | mpl-2.0 | mpl (v ?)?2( 0)?
+9 eclipse | epl-1.0 | eclipse public (license|licence) (version |v ?)?1( 0)?
+9 eclipse | epl-2.0 | eclipse public (license|licence) (version |v ?)?2( 0)?
 9 eclipse | edl-1.0 | eclipse distribution (license|licence)
 5 eclipse | epl | eclipse public (license|licence)
 9 boost | bsl-1.0 | boost software (license|licence)
@@ -56,15 +56,15 @@ NOTICES = r"""
 9 zlib | zlib | zlib( libpng)? (license|licence)
 9 unlicense | unlicense | (the |identifier )unlicense
 9 unencumbered | unlicense | free and unencumbered software released into the public domain
-9 artistic | artistic-1.0 | artistic (license|licence) (version |v )?1( 0)?
-9 artistic | artistic-2.0 | artistic (license|licence) (version |v )?2( 0)?
+9 artistic | artistic-1.0 | artistic (license|licence) (version |v ?)?1( 0)?
+9 artistic | artistic-2.0 | artistic (license|licence) (version |v ?)?2( 0)?
 5 artistic | artistic | artistic (license|licence)
-9 cddl | cddl-1.0 | cddl (v )?1( 0)?
-9 cddl | cddl-1.1 | cddl (v )?1 1
+9 cddl | cddl-1.0 | cddl (v ?)?1( 0)?
+9 cddl | cddl-1.1 | cddl (v ?)?1 1
 9 development | cddl | common development and distribution (license|licence)
 9 common | cpl-1.0 | common public (license|licence)
-9 european | eupl-1.1 | european union public (license|licence) (version |v )?1 1
-9 european | eupl-1.2 | european union public (license|licence) (version |v )?1 2
+9 european | eupl-1.1 | european union public (license|licence) (version |v ?)?1 1
+9 european | eupl-1.2 | european union public (license|licence) (version |v ?)?1 2
 5 european | eupl | european union public (license|licence)
 9 microsoft | ms-pl | microsoft public (license|licence)
 9 microsoft | ms-rl | microsoft reciprocal (license|licence)
@@ -147,7 +147,7 @@ def rules() -> list[Rule]:
             number = v.replace(".", " ") + ("" if "." in v else "( 0)?")
             dotted = v if "." in v else f"{v}.0"
             later = r"( of the (license|licence))? or (at your option )?any later( version)?"
-            for key, text in ((keyword, rf"{name} (as published by the free software foundation )?(either )?(version |v )?{number}"), *([(family, rf"{family} ?v? ?{number}")] if short else [])):
+            for key, text in ((keyword, rf"{name} (as published by the free software foundation )?(either )?(version |v ?)?{number}"), *([(family, rf"{family} ?v? ?{number}")] if short else [])):
                 add(8, key, f"{label}-{dotted}-only", text)
                 add(9, key, f"{label}-{dotted}-or-later", f"{text}({later}|( or later))")
         add(6 if family != "gpl" else 5, keyword, label, name)
