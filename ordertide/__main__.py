@@ -18,7 +18,7 @@ import argparse
 import datetime as dt
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.incremental.loads import load_incremental
 from ordertide.incremental.state import LoadState
@@ -49,25 +49,31 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _print(result: DataFrame) -> None:
+    """All rows: results have one per table or issue."""
+    result = result.persist()
+    result.show(max(result.count(), 1), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     existing = SparkSession.getActiveSession()
     spark = existing or builder(checkpoint_dir=args.checkpoint_dir).getOrCreate()
     failed = False
     if args.step == "inventory":
-        checks.dataset_inventory(spark, args.raw).show(truncate=False)
+        _print(checks.dataset_inventory(spark, args.raw))
     elif args.step == "quality":
         report = refresh.raw_quality(spark, args.raw)
-        report.show(truncate=False)
-        quality_issues(report).show(100, truncate=False)
+        _print(report)
+        _print(quality_issues(report))
         failed = report.first()["report_status"] == "FAIL"
     elif args.step == "stage":
         status = load_staging(spark, args.raw, TableStore(spark, args.warehouse))
-        status.show(truncate=False)
+        _print(status)
         failed = any(r["status"] != "loaded" for r in status.collect())
     elif args.step == "refresh":
         verdicts, result = refresh.refresh_marts_in(spark, TableStore(spark, args.warehouse))
-        verdicts.show(truncate=False)
+        _print(verdicts)
         failed = result.failed is not None
     elif args.step == "load":
         store = TableStore(spark, args.warehouse)
@@ -81,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r.table_name}: {r.load_type}, {r.rows} rows, run {r.run_number}, {r.skipped} skipped")
     elif args.step == "run":
         status = refresh.run_raw_to_marts(spark, args.raw, TableStore(spark, args.warehouse))
-        status.show(50, truncate=False)
+        _print(status)
         failed = any(r["status"] != "written" for r in status.collect())
     if existing is None:
         spark.stop()

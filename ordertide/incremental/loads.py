@@ -104,7 +104,7 @@ def load_by_key(
         load_type = FULL
     else:
         existing = store.read(table, list(keys))
-        rows = store.append(new_rows(survivors, existing, keys), table)
+        rows = store.append(new_rows(survivors, existing, keys, normalize=False), table)
         load_type = INCREMENTAL if rows else NO_CHANGE
     state.record(table, rows, load_type, prev_run + 1, now)
     return LoadResult(table, rows, load_type, prev_run + 1, now)

@@ -60,7 +60,7 @@ def new_rows(
     Existing keys stay distributed: this is a left anti join, planned as a
     hash or sort-merge join, never a set collected to the driver."""
     ex_keys = [c.alias(f"_ex{i}") for i, c in enumerate(_key_exprs(existing, keys, normalize))]
-    right = existing.select(*ex_keys).dropDuplicates()
+    right = existing.select(*ex_keys)
     inc = _key_exprs(incoming, keys, normalize)
     cond = reduce(lambda a, b: a & b, [c.eqNullSafe(F.col(f"_ex{i}")) for i, c in enumerate(inc)])
     return incoming.join(right, cond, "left_anti")
@@ -73,7 +73,7 @@ def distinct_new_rows(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     inc = incoming.dropDuplicates(cols) if POSITION not in incoming.columns else incoming.groupBy(*cols).agg(
         F.min(POSITION).alias(POSITION)
     )
-    ex = existing.select(*[F.col(c).alias(f"_ex_{c}") for c in cols]).dropDuplicates()
+    ex = existing.select(*[F.col(c).alias(f"_ex_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_ex_{c}")) for c in cols])
     return inc.join(ex, cond, "left_anti")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numeric import ratio_half_up, to_cents
 from ordertide.operators.keys import join_null_safe
-from ordertide.operators.ranking import global_rank, rank_within
+from ordertide.operators.ranking import rank_within
 from ordertide.plans.layers import Layers
 from ordertide.sources.store import TableStore
 
@@ -242,7 +242,11 @@ def top_sellers_by_gmv_of(fact: DataFrame, top: int = 10) -> DataFrame:
     # Written once: the total and the ranks both read it.
     sellers = sellers.checkpoint(eager=True)
     total = sellers.agg(F.sum("gmv").cast(SUM_MONEY).alias("_total")).first()["_total"]
-    ranked = global_rank(sellers, "gmv", "seller_rank", materialized=True).filter(F.col("seller_rank") <= top)
+    # Every value above one of the largest is among them, so their places are ranks.
+    largest = [r["gmv"] for r in sellers.select("gmv").orderBy(F.desc("gmv")).limit(top).collect()]
+    ranks = [(F.lit(v).cast(SUM_MONEY), largest.index(v) + 1) for v in dict.fromkeys(largest)]
+    rank = F.coalesce(*(F.when(F.col("gmv") == v, F.lit(r)) for v, r in ranks), F.lit(None)).cast("bigint")
+    ranked = sellers.withColumn("seller_rank", rank).filter(F.col("seller_rank").isNotNull())
     total_cents = to_cents(F.lit(total).cast(SUM_MONEY))
     return ranked.select(
         "seller_id",

@@ -2,9 +2,7 @@
 
 Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-
 Khanna summaries; both are merged across tasks, so memory per group is
-fixed whatever the group's size.  Heavy hitters are found with a
-frequent-items sketch and then counted exactly; the candidate list is at
-most 1/support keys, which bounds what is broadcast.
+bounded whatever the group's size.  Hot keys come from one exact count by key.
 """
 
 from __future__ import annotations
@@ -14,23 +12,24 @@ from pyspark.sql import functions as F
 
 from ordertide.plans.analytics import delivery_values
 from ordertide.plans.layers import Layers
+from ordertide.sources.store import session_work_root
 
-# Relative standard deviation of the distinct-count sketches.  Three
-# standard deviations stay inside the 5% (customers) and 2% (persons)
-# bounds the reports promise.
-CUSTOMER_RSD = 0.01
+# Accuracy of the distinct-count sketches: 2 ** 13 buckets (a relative
+# standard deviation of 1.2%), or the deviation itself.  Three of them stay
+# inside the 5% (customers) and 2% (persons) bounds the reports promise.
+CUSTOMER_LG_K = 13
 PERSON_RSD = 0.005
 
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_seller_month_customers_of(fact: DataFrame, rsd: float = CUSTOMER_RSD) -> DataFrame:
+def approx_seller_month_customers_of(fact: DataFrame, lg_k: int = CUSTOMER_LG_K) -> DataFrame:
     """Items (exact) and approximate distinct customers per seller and
-    month."""
+    month.  Most groups are tiny, so their sketches must start small."""
     return fact.groupBy("seller_id", "order_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("items"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)), F.lit(0)).cast("double").alias("approx_customers"),
     )
 
 
@@ -74,32 +73,15 @@ def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFra
     return approx_delivery_days_quantiles_of(layers.table("int_orders_enriched"), layers.table("stg_customers"))
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, sketch_support: float | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows (NULL is a key), with
-    their row counts and shares.
-
-    A frequent-items sketch with support ``min_share / 2`` proposes every
-    key at or above ``min_share`` (plus some false candidates); the
-    candidates -- at most 1/support of them -- are then counted exactly with
-    a broadcast semi join, so reported counts are exact."""
-    support = sketch_support or min_share / 2
-    spark = df.sparkSession
-    keys = df.select(key)
-    candidates = keys.stat.freqItems([key], support).collect()[0][0]
-    key_type = keys.schema[key].dataType
-    cand = spark.createDataFrame([(c,) for c in candidates], keys.schema) if candidates else None
-    total = keys.count()
-    if cand is None:
-        return keys.limit(0).select(key, F.lit(0).cast("bigint").alias("approx_rows"), F.lit(0.0).alias("share"))
-    cand = cand.select(F.col(key).cast(key_type).alias("_cand"))
-    counted = (
-        keys.join(F.broadcast(cand), F.col(key).eqNullSafe(F.col("_cand")), "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("approx_rows"))
-    )
-    n = F.lit(total).cast("bigint")
-    return counted.filter(F.col("approx_rows") >= F.lit(min_share) * n).select(
-        key, "approx_rows", (F.col("approx_rows") / n).cast("double").alias("share")
+    their row counts and shares.  The rows are counted by key once; the total
+    and the shares both come from that small, checkpointed result."""
+    session_work_root(df.sparkSession)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("approx_rows")).checkpoint(eager=True)
+    total = F.lit(counts.agg(F.sum("approx_rows")).first()[0] or 0).cast("bigint")
+    return counts.filter(F.col("approx_rows") >= F.lit(min_share) * total).withColumn(
+        "share", (F.col("approx_rows") / total).cast("double")
     )
 
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordertide.operators.cleaning import clean_staging
@@ -29,6 +28,7 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("clean_rows", T.LongType()),
         T.StructField("clean_columns", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -43,12 +43,16 @@ def staged_from_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 def _load_one(spark: SparkSession, raw_dir: str, store: TableStore, name: str, source: str) -> tuple:
-    raw = read_extract(spark, raw_dir, source)
-    raw_cols = len(raw.columns)
-    obs = Observation()
-    clean = stage(raw.observe(obs, F.count(F.lit(1)).alias("rows")), name)
-    clean_rows = store.replace(clean, name)
-    return (name, source, int(obs.get["rows"]), raw_cols, clean_rows, len(store.schema(name).fields), "loaded")
+    """The table's status row.  Raw rows are counted on their own, since a
+    count taken within the load grows when lost tasks run again."""
+    raw_rows = raw_cols = None
+    try:
+        raw = read_extract(spark, raw_dir, source)
+        raw_rows, raw_cols = raw.count(), len(raw.columns)
+        clean_rows = store.replace(stage(raw, name), name)
+        return (name, source, raw_rows, raw_cols, clean_rows, len(store.schema(name).fields), "loaded", None)
+    except Exception as e:  # reported in the table's row; the other tables still load
+        return (name, source, raw_rows, raw_cols, None, None, "failed", f"{type(e).__name__}: {e}")
 
 
 def load_staging(
@@ -61,7 +65,8 @@ def load_staging(
     """Clean and replace every staging table of ``manifest`` (staging name
     -> raw extract), several tables at a time.  One status row per entry:
     'loaded', 'missing' when the extract does not exist, 'failed' when
-    reading, cleaning or writing it fails; the other entries still run."""
+    reading, cleaning or writing it fails (with the ``error``, and the raw
+    counts if it could be read); the other entries still run."""
     present = {n: s for n, s in manifest.items() if extract_exists(spark, raw_dir, s)}
     results = run_all(
         {n: (lambda n=n, s=s: _load_one(spark, raw_dir, store, n, s)) for n, s in present.items()}, workers
@@ -69,9 +74,9 @@ def load_staging(
     rows = []
     for name, source in manifest.items():
         if name not in present:
-            rows.append((name, source, None, None, None, None, "missing"))
+            rows.append((name, source, None, None, None, None, "missing", None))
         elif isinstance(results[name], BaseException):
-            rows.append((name, source, None, None, None, None, "failed"))
+            raise results[name]
         else:
             rows.append(results[name])
     return spark.createDataFrame(rows, STATUS_SCHEMA)

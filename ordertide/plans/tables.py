@@ -4,82 +4,37 @@ return it read back."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.plans.layers import build_and_write
 
 
-def stg_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_orders")
-
-
-def stg_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_order_items")
-
-
-def stg_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_order_payments")
-
-
-def stg_order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_order_reviews")
-
-
-def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_customers")
-
-
-def stg_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_products")
-
-
-def stg_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_sellers")
-
-
-def stg_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "stg_geolocation")
-
-
-def int_customers_geo(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "int_customers_geo")
-
-
-def int_orders_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "int_orders_enriched")
-
-
-def int_order_items_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "int_order_items_enriched")
-
-
-def int_payments_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "int_payments_reviews")
-
-
-def fact_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "fact_order_items")
-
-
-def mart_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "mart_orders")
-
-
-def mart_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "mart_customer")
-
-
-def mart_delivery_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "mart_delivery_reviews")
-
-
-def mart_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "mart_payments")
-
-
-def mart_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "mart_product")
-
-
-def mart_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_and_write(spark, raw_dir, "mart_seller")
+def _job(table: str) -> Callable[[SparkSession, str], DataFrame]:
+    def build(spark: SparkSession, raw_dir: str) -> DataFrame:
+        return build_and_write(spark, raw_dir, table)
+
+    build.__name__ = table
+    return build
+
+
+stg_orders = _job("stg_orders")
+stg_order_items = _job("stg_order_items")
+stg_order_payments = _job("stg_order_payments")
+stg_order_reviews = _job("stg_order_reviews")
+stg_customers = _job("stg_customers")
+stg_products = _job("stg_products")
+stg_sellers = _job("stg_sellers")
+stg_geolocation = _job("stg_geolocation")
+int_customers_geo = _job("int_customers_geo")
+int_orders_enriched = _job("int_orders_enriched")
+int_order_items_enriched = _job("int_order_items_enriched")
+int_payments_reviews = _job("int_payments_reviews")
+fact_order_items = _job("fact_order_items")
+mart_orders = _job("mart_orders")
+mart_customer = _job("mart_customer")
+mart_delivery_reviews = _job("mart_delivery_reviews")
+mart_payments = _job("mart_payments")
+mart_product = _job("mart_product")
+mart_seller = _job("mart_seller")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.operators.cleaning import POSITION
+from ordertide.schemas import RAW_SCHEMAS
 
 # Whole field values read as missing, as pandas' CSV reader does by default.
 MISSING_TOKENS = (
@@ -69,12 +70,18 @@ def extract_format(spark: SparkSession, folder: str, table: str) -> str | None:
     return None
 
 
-def read_extract(spark: SparkSession, folder: str, table: str, position: bool = False) -> DataFrame:
+def read_extract(
+    spark: SparkSession, folder: str, table: str, position: bool = False, multiline: bool = True
+) -> DataFrame:
     """Read the extract ``table`` from ``folder``: ``<table>.parquet``, or
-    else ``<table>.csv`` with inferred column types."""
+    else ``<table>.csv`` with the columns of its header and their declared
+    types.  ``multiline=False`` lets Spark split a CSV file between tasks;
+    fields must then hold no line breaks."""
     fmt = extract_format(spark, folder, table) or "parquet"
     if fmt == "csv":
-        return read_csv_inferred(spark, extract_path(folder, table, "csv"), position=position)[0]
+        path = extract_path(folder, table, "csv")
+        schema = declared_schema(_text_reader(spark, multiline).csv(path).columns, table)
+        return read_csv_extract(spark, path, schema, multiline, position=position)[0]
     df = spark.read.parquet(extract_path(folder, table))
     return with_position(df) if position else df
 
@@ -170,44 +177,12 @@ def _text_reader(spark: SparkSession, multiline: bool):
     )
 
 
-def infer_types(df: DataFrame) -> T.StructType:
-    """Column types of text columns from one aggregate: BIGINT when every
-    non-NULL value is a whole number, DOUBLE when every one is a number,
-    otherwise text.  Dates stay text here; cleaning parses them per value."""
-    cols = [c for c in df.columns if c != POSITION]
-    whole = r"^[+-]?[0-9]+$"
-    number = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(v.rlike(whole) & v.try_cast("bigint").isNotNull()).alias(f"w{i}"),
-            F.count_if(v.rlike(number)).alias(f"d{i}"),
-        ]
-    r = df.agg(*aggs).first() if aggs else None
-    fields = []
-    for i, c in enumerate(cols):
-        n, w, d = r[f"n{i}"], r[f"w{i}"], r[f"d{i}"]
-        t = T.LongType() if n and w == n else T.DoubleType() if n and d == n else T.StringType()
-        fields.append(T.StructField(c, t, True))
-    return T.StructType(fields)
-
-
-def read_csv_inferred(
-    spark: SparkSession,
-    path: str,
-    multiline: bool = True,
-    tokens: tuple[str, ...] = MISSING_TOKENS,
-    position: bool = False,
-) -> tuple[DataFrame, Observation]:
-    """Read a headered CSV whose schema is not declared: every field as
-    text, missing-value tokens as NULL, then column types inferred from the
-    whole file by :func:`infer_types`."""
-    header = _text_reader(spark, multiline).csv(path).columns
-    text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    probe, _ = read_csv_extract(spark, path, text, multiline, tokens)
-    return read_csv_extract(spark, path, infer_types(probe), multiline, tokens, position)
+def declared_schema(columns: list[str], table: str) -> T.StructType:
+    """Types for a headered extract of ``table``: as declared for its raw
+    columns, and text for every other one.  They never depend on the values,
+    so keys keep their leading zeros and money is always parsed alike."""
+    declared = {f.name: f.dataType for f in RAW_SCHEMAS.get(table, T.StructType([])).fields}
+    return T.StructType([T.StructField(c, declared.get(c.strip().lower(), T.StringType()), True) for c in columns])
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

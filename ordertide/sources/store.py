@@ -189,6 +189,23 @@ class TableStore:
                 self._write_layout(gpath, df.schema, list(partition_by))
             return self._write(df, f"{gpath}/s00000001", list(partition_by or []))
 
+    def build(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Write ``df`` beside the table without readers seeing it.  Returns
+        the folder for :meth:`publish`, and the rows written."""
+        path = f"{self.table_path(name)}/building-{uuid.uuid4().hex[:12]}"
+        if partition_by:
+            self._write_layout(path, df.schema, list(partition_by))
+        return path, self._write(df, f"{path}/s00000001", list(partition_by or []))
+
+    def publish(self, built: str, name: str) -> None:
+        """Make what :meth:`build` wrote the table's content, by one rename."""
+        with _table_lock(self.table_path(name)):
+            gens = self._children(self.table_path(name), _GEN)
+            fs, source = self._fs(built)
+            _, target = self._fs(f"{self.table_path(name)}/g{(gens[-1][0] + 1) if gens else 1:08d}")
+            if not fs.rename(source, target):
+                raise OSError(f"{built} could not be published")
+
     def append(self, df: DataFrame, name: str) -> int:
         """Append ``df`` by column name, cast to the table's types; creates
         the table if it does not exist.  Returns the rows appended."""

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.functions.business import item_total
 from ordertide.operators import cleaning
-from ordertide.operators.keys import dedupe_by_key, join_null_safe, new_rows
+from ordertide.operators.keys import dedupe_by_key, distinct_new_rows, join_null_safe, new_rows
 from ordertide.schemas import STAGING_SCHEMAS
 from ordertide.sources.extracts import with_position
 from ordertide.sources.store import TableStore
@@ -81,19 +81,22 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
 
 
 def ingest_reviews(
-    stream: DataFrame, target_path: str, checkpoint: str, trigger_once: bool = True
+    stream: DataFrame, store: TableStore, table: str, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
-    """Append each distinct cleaned review row once to Parquet files at
-    ``target_path``; the file sink's log makes the output exactly-once
-    across restarts."""
+    """Append each distinct cleaned review row once to ``table``.  The first
+    batch after a restart may have been written before, so its rows are
+    compared with the stored ones; later batches can't repeat."""
     schema = STAGING_SCHEMAS["stg_order_reviews"]
     rows = clean_rows_incremental(stream.drop(cleaning.POSITION), schema).dropDuplicates()
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", target_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    started = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if not started and store.exists(table):
+            batch = distinct_new_rows(batch, store.read(table))
+        store.append(batch, table)
+        started.append(batch_id)
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, trigger_once)
 
 
@@ -111,17 +114,19 @@ def ingest_first_per_key(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_incremental(batch, schema)
-        first = dedupe_by_key(clean, keys).drop(cleaning.POSITION)
+        # Read twice: for its keys and for its rows.
+        batch_rows = first = dedupe_by_key(clean, keys).drop(cleaning.POSITION).persist()
         if store.exists(table):
             # Only stored keys that occur in this batch can match.  The batch
             # is the small side, so this semi join can be a broadcast and the
             # target's keys are filtered where they are read, not shuffled.
-            # Both sides hold cleaned keys, so plain null-safe equality here
-            # agrees with the normalized comparison of the anti join.
             batch_keys = first.select(*keys).dropDuplicates()
             stored = join_null_safe(store.read(table, list(keys)), batch_keys, keys, "left_semi")
-            first = new_rows(first, stored, keys)
-        store.append(first, table)
+            first = new_rows(first, stored, keys, normalize=False)
+        try:
+            store.append(first, table)
+        finally:
+            batch_rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)
@@ -147,12 +152,14 @@ def seller_month_gmv(
 ) -> StreamingQuery:
     """Running item count and sales value per seller and purchase month.
     Exact raw repeats are dropped (stateful), items join the static order
-    months, and the running totals replace ``table`` after each batch."""
+    months (written once beside ``table``, not derived again for each batch),
+    and the running totals replace ``table`` after each batch."""
     schema = STAGING_SCHEMAS["stg_order_items"]
     raw = item_stream.drop(cleaning.POSITION).dropDuplicates()
     items = clean_rows_staging(raw, schema)
+    store.replace(order_months(staged_orders), f"{table}_order_months")
     totals = (
-        items.join(order_months(staged_orders), "order_id", "inner")
+        items.join(store.read(f"{table}_order_months"), "order_id", "inner")
         .groupBy("seller_id", "order_month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("items"),

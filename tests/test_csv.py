@@ -1,4 +1,4 @@
-"""CSV extracts: quoted fields, missing-value tokens, inferred types, and
+"""CSV extracts: quoted fields, missing-value tokens, declared types, and
 staging from CSV giving the same tables as staging from Parquet."""
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from compare import rows_of
 from ordertide.plans.staging import staged_from_raw
-from ordertide.sources.extracts import read_csv_extract, read_csv_inferred, read_extract, write_csv_extract
+from ordertide.sources.extracts import read_csv_extract, read_extract, write_csv_extract
 from ordertide.sources.store import TableStore
 
 
@@ -28,17 +28,20 @@ def test_malformed_rows_are_counted(spark):
     assert scan.get["malformed"] == 2
 
 
-def test_types_are_inferred(spark, sf001):
-    store = TableStore.fresh(spark, "test-infer")
-    path = f"{store.root}/raw_sellers.csv"
-    write_csv_extract(read_extract(spark, sf001, "raw_sellers"), path)
-    df, _ = read_csv_inferred(spark, path)
-    assert dict(df.dtypes) == {
-        "seller_id": "string",
-        "seller_zip_code_prefix": "bigint",
-        "seller_city": "string",
-        "seller_state": "string",
-    }
+def test_types_come_from_the_declared_schema(spark, tmp_path):
+    """Digits only must not turn keys into numbers, nor change how money is read."""
+    # Made-up extracts: every value is numeric, then one price is not.
+    head = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value,Note\n"
+    staged = []
+    for n, other in enumerate(("2.50", "2;50")):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        (folder / "raw_order_items.csv").write_text(f"{head}0001,1,00123,00456,2022-01-01 00:00:00,1e2,{other},007\n0002,1,00124,00456,2022-01-01 00:00:00,{other},1,008\n")
+        raw = read_extract(spark, str(folder), "raw_order_items")
+        assert raw.schema["seller_id"].dataType == T.StringType() and {r.Note for r in raw.collect()} == {"007", "008"}
+        staged.append({r.order_id: r for r in staged_from_raw(spark, str(folder), "stg_order_items").collect()})
+    assert staged[0]["0001"].seller_id == "00456" and staged[0]["0001"].product_id == "00123"
+    assert staged[0]["0001"].price == staged[1]["0001"].price
 
 
 def test_staging_from_csv_equals_staging_from_parquet(spark, sf001):

@@ -75,3 +75,50 @@ def test_order_revenue_skips_items_with_missing_parts(spark):
     )
     got = {r["order_id"]: r["total_revenue"] for r in models.mart_orders(o, items).collect()}
     assert got == {"O1": D("11.00"), "O2": D("0.00")}
+
+
+def test_reviews_and_payments_by_order(spark):
+    """Three orders: reviewed and paid, without either, and one without dates."""
+    day = lambda n: T0 + dt.timedelta(days=n)
+    o = table(
+        spark,
+        "stg_orders",
+        [
+            ("O1", "C1", "delivered", T0, T0, None, day(9), day(5)),
+            ("O2", "C2", "delivered", T0, T0, None, day(2), day(5)),
+            ("O3", "C3", "created", None, None, None, None, None),
+        ],
+    )
+    p = table(spark, "stg_order_payments", [("O1", 1, "card", 7, D("60.00")), ("O3", 1, "voucher", 1, D("5.00"))])
+    r = table(spark, "stg_order_reviews", [("R1", "O1", 4, None, None, T0, day(3)), ("R2", "O3", 3, None, None, T0, None)])
+    enriched, paid = models.int_orders_enriched(o), models.int_payments_reviews(o, p, r)
+    delivery = {x["order_id"]: tuple(x)[1:] for x in models.mart_delivery_reviews(enriched, paid).collect()}
+    assert delivery["O1"] == ("C1", 2023, "2023-01", "late", 9, -4, 4.0, 3, "positive")
+    assert delivery["O2"] == ("C2", 2023, "2023-01", "on_time", 2, 3, None, None, "negative")
+    assert delivery["O3"][:3] == ("C3", None, None) and delivery["O3"][-3:] == (3.0, None, "neutral")
+    payments = {x["order_id"]: tuple(x)[1:] for x in models.mart_payments(paid, enriched).collect()}
+    assert payments == {
+        "O1": ("C1", D("60.00"), 7, "card", 2023, "2023-01", "long_emi"),
+        "O2": ("C2", None, None, None, 2023, "2023-01", "long_emi"),
+        "O3": ("C3", D("5.00"), 1, "voucher", None, None, "full_payment"),
+    }
+
+
+def test_top_sellers_keep_ties(spark):
+    from ordertide.plans.analytics import top_sellers_by_gmv_of
+
+    rows = [("a", "1", 50), ("b", "2", 30), ("c", "3", 30), ("d", "4", 20), ("e", "5", 20), ("f", "6", 1), ("g", "7", None)]
+    fact = spark.createDataFrame(rows, "seller_id string, order_id string, v int").selectExpr("seller_id", "order_id", "cast(v as decimal(18,2)) item_total")
+    got = {r.seller_id: (r.seller_rank, str(r.share_pct)) for r in top_sellers_by_gmv_of(fact, top=4).collect()}
+    assert got == {"a": (1, "33.11"), "b": (2, "19.87"), "c": (2, "19.87"), "d": (4, "13.25"), "e": (4, "13.25")}
+
+
+def test_sketches_stay_near_exact_counts(spark):
+    from ordertide.plans import approx
+
+    fact = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('s', id % 500) END AS seller_id", "'2023-01' AS order_month", "cast(id % 20011 AS string) AS customer_id")
+    true = {r.seller_id: r.n for r in fact.distinct().groupBy("seller_id").count().toDF("seller_id", "n").collect()}
+    got = {r.seller_id: r.approx_customers for r in approx.approx_seller_month_customers_of(fact).collect()}
+    assert set(got) == set(true) and all(abs(got[s] - n) <= 0.05 * n for s, n in true.items())
+    hot = approx.hot_keys(fact, "seller_id").collect()
+    assert [(r.seller_id, r.approx_rows) for r in hot] == [("hot", 20_000)]

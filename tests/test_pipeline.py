@@ -44,10 +44,36 @@ def test_refresh_stops_after_a_failed_model(spark, sf001):
     load_staging(spark, sf001, store, manifest)
     checks, result = refresh_marts_in(spark, store)
     assert result.failed == "int_order_items_enriched"
-    assert "fact_order_items" not in result.counts and "mart_orders" in result.counts
+    assert "int_orders_enriched" in result.counts
+    assert not {"fact_order_items", "mart_orders"} & set(result.counts)
     rows = {r["table_name"]: r for r in checks.collect()}
     assert {r["run_status"] for r in rows.values()} == {"FAIL"}
-    assert rows["mart_seller"]["status"] == "ERROR" and rows["mart_orders"]["status"] == "WARN"
+    assert {r["status"] for r in rows.values()} == {"ERROR"}
+
+
+def test_marts_are_never_built_from_an_earlier_runs_staging(spark, sf001, tmp_path):
+    from ordertide.plans.refresh import run_raw_to_marts
+
+    store = TableStore.fresh(spark, "test-reused-store")
+    first = {r["table_name"]: r["status"] for r in run_raw_to_marts(spark, sf001, store).collect()}
+    assert set(first.values()) == {"written"} and len(first) == 19
+    for name in ("orders", "order_items", "order_payments", "order_reviews", "customers", "sellers"):
+        os.symlink(os.path.join(sf001, f"raw_{name}.parquet"), tmp_path / f"raw_{name}.parquet")
+    second = {r["table_name"]: r["status"] for r in run_raw_to_marts(spark, str(tmp_path), store).collect()}
+    assert second["stg_products"] == second["stg_geolocation"] == "failed" and second["stg_orders"] == "written"
+    # Both models of the first level that read a missing table are reported.
+    assert second["int_customers_geo"] == second["int_order_items_enriched"] == "failed"
+    assert "written" not in {s for t, s in second.items() if not t.startswith("stg_")}
+
+
+def test_raw_counts_survive_a_failed_cleanup(spark, tmp_path, monkeypatch):
+    from ordertide.plans import staging
+
+    spark.range(3).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    monkeypatch.setattr(staging, "stage", lambda raw, name: raw.select("no_such_column"))
+    row = load_staging(spark, str(tmp_path), TableStore.fresh(spark, "test-bad-cleanup"), {"stg_orders": "raw_orders"}).first()
+    assert (row["status"], row["raw_rows"], row["raw_columns"], row["clean_rows"]) == ("failed", 3, 1, None)
+    assert "no_such_column" in row["error"]
 
 
 def test_year_partitioned_marts_read_back_whole(spark, odd):

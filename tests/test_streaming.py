@@ -13,7 +13,7 @@ def reviews(spark, rows):
 
 def test_review_stream_restarts_without_repeats(spark):
     store = TableStore.fresh(spark, "test-stream")
-    landing, target, ckpt = f"{store.root}/landing", f"{store.root}/target", f"{store.root}/ckpt"
+    landing, ckpt = f"{store.root}/landing", f"{store.root}/ckpt"
     # Made-up reviews: a repeat inside the first file, one across files, a
     # late undated row, and a key that differs only in padding.
     first = [
@@ -29,7 +29,7 @@ def test_review_stream_restarts_without_repeats(spark):
     for i, rows in enumerate([first, second]):
         reviews(spark, rows).coalesce(1).write.parquet(f"{landing}/chunk-{i:05d}")
         stream = ingest.read_landing(spark, landing, RAW_SCHEMAS["raw_order_reviews"], files_per_batch=1)
-        q = ingest.ingest_reviews(stream, target, ckpt)
+        q = ingest.ingest_reviews(stream, store, "reviews", ckpt)
         q.awaitTermination()
-    got = sorted((r["review_id"], r["order_id"], r["review_comment_title"]) for r in spark.read.parquet(target).collect())
+    got = sorted((r["review_id"], r["order_id"], r["review_comment_title"]) for r in store.read("reviews").collect())
     assert got == [("r1", "O1", None), ("r2", "O2", None), ("r3", "O3", "")]
