@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,16 @@ BITMAP_POWER = 24
 STEP_BYTES = 4 << 20
 
 
+def importable(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver did, as
+    they need to where it isn't installed (one machine, or a shared folder)."""
+    environment = spark.sparkContext.environment
+    paths = [str(Path(__file__).parents[2]), *environment.get("PYTHONPATH", "").split(os.pathsep)]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+    importable(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
 
 
