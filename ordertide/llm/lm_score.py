@@ -1,11 +1,15 @@
 """Scoring texts by masked pseudo-likelihood.
 
 A small network predicts each word from the two words on either side of it;
-the logarithms of these probabilities, added up, score a text.  The vocabulary
-are the corpus's most frequent words, found by counting all of them, and
-shared classes for the others.  Each task trains the network on masked words
-of its own share of the corpus, all from the same start, and the results are
-averaged by Spark: weights are as many as the network has, whatever the input.
+the logarithms of these probabilities, added up, score a text.  The network
+tells the most frequent words apart and has shared classes for the others; a
+word's share of its class comes from counts of all words of the corpus, so
+every word has a probability of its own.  Each task trains the network on
+masked words of its part of the corpus, all from the same start, and Spark
+averages the results.
+
+Tasks have the counts of common words at hand.  Rarer ones, which are most of
+a large corpus's vocabulary but few of its words, are joined.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.rows import slices
+from ordertide.llm.rows import KEY, keyed, slices, written
 from ordertide.llm.words import ALPHANUMERIC, hash_words
 
 FREQUENT, SHARED = 96, 32
@@ -30,6 +34,8 @@ HIDDEN = 16
 #: One word in MASKED is a target in training; scoring takes them all.
 MASKED = 4
 STEP = 8192
+#: A word is common if one in so many is it, so there are no more than this.
+COMMON = 1 << 16
 
 
 class Network(NamedTuple):
@@ -82,11 +88,28 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(words), pa.array(counts)], ["word", "n"])
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the FREQUENT words with the highest counts."""
-    counts = texts.mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+class Vocabulary(NamedTuple):
+    #: Sorted hashes of the words with a class of their own.
+    frequent: np.ndarray
+    #: Sorted hashes of the common words, and the logarithm of each one's share of its class.
+    common: np.ndarray
+    shares: np.ndarray
+
+
+def count_words(texts: DataFrame, common: int = COMMON) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of ``texts``, and ``word`` and ``share`` (as above) of
+    all words that are in no class of their own."""
+    counts = written(texts.mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    frequent = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    others = counts.filter(~F.col("word").isin(frequent)).withColumn("class", F.shiftrightunsigned("word", 59))
+    totals = others.groupBy("class").agg(F.sum("n").alias("total"))
+    # One row for each of the SHARED classes.
+    shares = others.join(F.broadcast(totals), "class").select("word", "n", F.log(F.col("n") / F.col("total")).alias("share"))
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / common
+    near = {r["word"]: r["share"] for r in shares.filter(F.col("n") >= least).collect()} | dict.fromkeys(frequent, 0.0)
+    words = np.array(list(near), np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return Vocabulary(np.sort(np.array(frequent, np.int64).view(np.uint64)), words[order], np.array(list(near.values()), np.float64)[order]), shares.drop("n")
 
 
 def train(network: Network, line: np.ndarray, places: np.ndarray, memory: list[np.ndarray], rate: float = 0.1) -> None:
@@ -123,43 +146,54 @@ def _trained(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch([pa.array([network.flat()], pa.list_(pa.float32())), pa.array([seen], pa.int64())], ["weights", "n"])
 
 
-def fit(texts: DataFrame) -> tuple[np.ndarray, Network]:
-    """Vocabulary and network for ``texts`` (a binary column ``text``)."""
-    frequent = frequent_words(texts)
+def fit(texts: DataFrame, frequent: np.ndarray) -> Network:
+    """The network for ``texts`` (a binary column ``text``)."""
     parts = texts.mapInArrow(functools.partial(_trained, frequent), "weights array<float>, n bigint")
     mean = parts.select("n", F.posexplode("weights").alias("at", "w")).groupBy("at").agg((F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w")).collect()
     flat = Network.initial().flat().astype(np.float64)
     for row in mean:
         flat[row["at"]] = row["w"]
-    return frequent, Network.of(flat)
+    return Network.of(flat)
 
 
-def text_scores(texts: pa.BinaryArray, frequent: np.ndarray, network: Network) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words and summed log-probability of each text."""
-    line, places, bounds = _tokens(texts, frequent)
+def text_scores(texts: pa.BinaryArray, vocabulary: Vocabulary, network: Network) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Number of words and summed log-probability of each text, and its words
+    whose share of their class is still to be added."""
+    line, places, bounds = _tokens(texts, vocabulary.frequent)
     logs = np.empty(len(places))
     for i in range(0, len(places), STEP):
         at = places[i : i + STEP]
         logs[i : i + STEP] = network.forward(line[at[:, None] + np.array(CONTEXT)])[1][np.arange(len(at)), line[at]]
+    hashes, _ = hash_words(texts, ALPHANUMERIC)
+    at = np.minimum(np.searchsorted(vocabulary.common, hashes), max(len(vocabulary.common) - 1, 0))
+    known = vocabulary.common[at] == hashes if len(vocabulary.common) else np.zeros(len(hashes), bool)
+    logs[known] += vocabulary.shares[at[known]]
+    rare = np.flatnonzero(~known)
     total = np.concatenate([[0.0], np.cumsum(logs)])
-    return np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]
+    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds).astype(np.int32)), pa.array(hashes[rare].view(np.int64)))
+    return np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]], lists
 
 
-def _scored(frequent: np.ndarray, network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scored(vocabulary: Vocabulary, network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
-            words, logs = text_scores(texts, frequent, network)
-            yield pa.record_batch([part.column("id"), pa.array(words, pa.int64()), pa.array(logs)], ["id", "n_words", "log_likelihood"])
+            words, logs, rare = text_scores(texts, vocabulary, network)
+            columns = [*(part.column(c) for c in (*KEY, "id")), pa.array(words, pa.int64()), pa.array(logs), rare]
+            yield pa.record_batch(columns, [*KEY, "id", "n_words", "logs", "rare"])
 
 
-def score(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def score(docs: DataFrame, id_column: str = "doc_id", common: int = COMMON) -> DataFrame:
     """Ids of ``docs`` (``text``) with ``n_words``, ``log_likelihood`` and its
     mean by word, ``mean_log_likelihood``: the nearer to 0, the more a text
     reads like the corpus.  Null and empty texts have 0 words, a sum of 0 and
-    no mean."""
-    source = docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
-    frequent, network = fit(source.select("text"))
+    no mean.  ``common`` decides which counts are joined, not the result."""
+    source = keyed(docs, id_column).select(*KEY, F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
+    vocabulary, shares = count_words(source.select("text"), common)
+    network = fit(source.select("text"), vocabulary.frequent)
     kind = source.schema["id"].dataType.simpleString()
-    out = source.mapInArrow(functools.partial(_scored, frequent, network), f"id {kind}, n_words bigint, log_likelihood double")
-    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return out.select(F.col("id").alias(id_column), "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))
+    scored = written(source.mapInArrow(functools.partial(_scored, vocabulary, network), f"{KEY[0]} bigint, {KEY[1]} int, id {kind}, n_words bigint, logs double, rare array<bigint>"), "scores")
+    # Rows equal in id and text share their key, and the mean over all of them is that of each.
+    rare = scored.select(*KEY, F.explode("rare").alias("word")).join(shares, "word").groupBy(*KEY).agg(F.avg("share").alias("share"))
+    likelihood = F.col("logs") + F.when(F.size("rare") > 0, F.size("rare") * F.col("share")).otherwise(0.0)
+    out = scored.join(rare, KEY, "left").select(F.col("id").alias(id_column), "n_words", likelihood.alias("log_likelihood"))
+    return out.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -7,11 +7,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordertide.llm import lm_score, packing, warc
+from ordertide.llm.words import ALPHANUMERIC, hash_words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -29,6 +32,24 @@ def test_scores_tell_order_from_disorder(spark):
     assert (got[5000].n_words, got[5001].log_likelihood, got[5000].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_joined_counts_of_rare_words_give_the_same_scores(spark):
+    rows = [(i, " ".join(f"w{i * j % 211}" for j in range(1, 60))) for i in range(40)] + [(3, "w3 rare"), (3, "w3 rare"), (None, "rare " * 9), (50, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    near, joined = (sorted(((r.doc_id or -1, r.n_words, round(r.log_likelihood, 6)) for r in lm_score.score(docs, common=c).collect())) for c in (1 << 16, 50))
+    assert near == joined and len(near) == len(rows)
+
+
+def test_shares_of_all_words_add_up_to_one_in_each_class(spark):
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(" ".join(words) + " w1 w2 w2",)], "text string").select(F.col("text").cast("binary"))
+    vocabulary, _ = lm_score.count_words(docs)
+    texts = pa.array([" ".join(words).encode()])
+    line, places, _ = lm_score._tokens(texts, vocabulary.frequent)
+    shares = np.exp(vocabulary.shares[np.searchsorted(vocabulary.common, hash_words(texts, ALPHANUMERIC).hashes)])
+    totals = np.bincount(line[places], shares)
+    assert np.allclose(totals[totals > 0], 1) and (totals > 0).sum() > lm_score.FREQUENT
+
+
 def test_scores_of_no_documents(no_docs):
     assert lm_score.score(no_docs).count() == 0
 
