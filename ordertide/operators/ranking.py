@@ -79,3 +79,16 @@ def rank_within(df: DataFrame, keys: list[str], value: str, name: str, descendin
     (such as the categories of one month)."""
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     return df.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(order)).cast("bigint"))
+
+
+def median_within(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``key`` and the exact median of its non-NULL, non-NaN ``value``s (the
+    mean of the two middle ones for an even number).  Rows are ranked by key
+    and value over the whole table, so no key has to fit into one task."""
+    pairs = df.filter(F.col(value).isNotNull() & ~F.isnan(value)).select(F.struct(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).alias("_at"))
+    ranked = global_rank(pairs, "_at", "_rank", descending=False).groupBy("_at", "_rank").agg(F.count("*").alias("_n")).checkpoint(eager=True)
+    ranked = ranked.select(F.col("_at.k").alias(key), F.col("_at.v").alias("_v"), "_rank", "_n")
+    spans = ranked.groupBy(key).agg(F.min("_rank").alias("_first"), F.sum("_n").alias("_rows"))
+    upto = lambda rank: F.max(F.when(F.col("_rank") <= rank, F.col("_v")))
+    low, high = (F.col("_first") + F.floor((F.col("_rows") - odd) / 2) for odd in (1, 0))
+    return ranked.join(spans, key).groupBy(key).agg(((upto(low) + upto(high)) / 2).alias(name))
