@@ -16,7 +16,9 @@ types survive the folder layout.  Readers take the newest generation whose first
 complete, and every complete segment in it, so a failed write leaves the
 previous content readable and a table may be replaced by a query over
 itself.  Earlier generations stay on disk, so DataFrames still reading them
-keep working; expiring them is left to the operator.
+keep working.  A table that one job replaces over and over can be told to
+keep only the last few of that job's own; expiring others is left to the
+operator.  :meth:`TableStore.merge_segments` turns many appends into one write.
 
 All paths go through Hadoop's FileSystem, so any Hadoop URI works.
 """
@@ -27,7 +29,7 @@ import json
 import re
 import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +77,8 @@ def session_work_root(spark: SparkSession) -> str:
 class TableStore:
     spark: SparkSession
     root: str
+    #: Generations that this object has written, by table, oldest first.
+    _own: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "TableStore":
@@ -177,17 +181,33 @@ class TableStore:
         writer.parquet(path)
         return int(obs.get["rows"])
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None, keep: int | None = None) -> int:
         """Replace the table, schema included, with ``df``; returns the rows
         written.  ``df`` may read the table itself.  With ``partition_by``,
-        rows are laid out in folders by those columns."""
+        rows are laid out in folders by those columns.  With ``keep``, only the
+        last so many of the generations that this object wrote stay."""
         with _table_lock(self.table_path(name)):
             gens = self._children(self.table_path(name), _GEN)
             gen = (gens[-1][0] + 1) if gens else 1
             gpath = f"{self.table_path(name)}/g{gen:08d}"
             if partition_by:
                 self._write_layout(gpath, df.schema, list(partition_by))
-            return self._write(df, f"{gpath}/s00000001", list(partition_by or []))
+            rows = self._write(df, f"{gpath}/s00000001", list(partition_by or []))
+            own = self._own.setdefault(name, [])
+            own.append(gpath)
+            while keep and len(own) > keep:
+                fs, old = self._fs(own.pop(0))
+                fs.delete(old, True)
+            return rows
+
+    def merge_segments(self, name: str, over: int = 1) -> None:
+        """Rewrite a table of more than ``over`` segments as one.  Readers see
+        the same rows before, during and after it."""
+        with _table_lock(self.table_path(name)):
+            segments = self.segments(name)
+            if len(segments) > over:
+                layout = self._layout(segments[0].rsplit("/", 1)[0])
+                self.replace(self.read(name), name, layout[1] if layout else None)
 
     def build(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[str, int]:
         """Write ``df`` beside the table without readers seeing it.  Returns

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from ordertide.sources.store import TableStore
 
 
@@ -43,3 +45,27 @@ def test_partitioned_tables_keep_columns_and_types(spark):
     import re
 
     assert re.search(r"PartitionFilters: \[[^\]]*y#", plan)
+
+
+def test_merged_appends_read_the_same(spark):
+    store = TableStore.fresh(spark, "test-merge")
+    for i in range(4):
+        store.append(spark.createDataFrame([(i, 2020 + i % 2)], "n int, y int"), "t")
+    before = store.read("t")
+    store.merge_segments("t", over=4)
+    assert len(store.segments("t")) == 4
+    store.merge_segments("t")
+    assert len(store.segments("t")) == 1
+    assert sorted(r.n for r in store.read("t").collect()) == sorted(r.n for r in before.collect()) == [0, 1, 2, 3]
+
+
+def test_only_own_generations_expire(spark):
+    first = TableStore.fresh(spark, "test-expire")
+    rows = lambda n: spark.createDataFrame([(n,)], "n int")
+    first.replace(rows(0), "t")
+    earlier = first.read("t")
+    second = TableStore(spark, first.root)
+    for n in range(1, 5):
+        second.replace(rows(n), "t", keep=2)
+    assert earlier.first().n == 0 and second.read("t").first().n == 4
+    assert [n for n, _ in second._children(second.table_path("t"), re.compile(r"^g(\d{8})$"))] == [1, 4, 5]
