@@ -65,13 +65,13 @@ def sharded(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """``rows`` plus ``shard`` (from 0) and ``slot``, a gapless number from 0 in
     the shard.
 
-    Rows hash by ``key`` and, where keys repeat or are null, by their other
-    columns.  The same rows always get the same places; rows equal in all
-    columns share a cell and swap places at most.  ``rows`` should be narrow:
+    Rows hash by all their columns, so a ``key`` that very many rows share is
+    spread over the ring like any others.  The same rows always get the same
+    places; rows equal in all columns share a cell and swap places at most.  ``rows`` should be narrow:
     they are written once and dealt by cell.
     """
     others = [c for c in rows.columns if c != key]
-    h = F.xxhash64(F.col(key), *[F.when(F.col(key).isNull(), F.col(c)) for c in others])
+    h = F.xxhash64(key, *others)
     at = written(rows.withColumns({"__hash": h, "__cell": F.shiftrightunsigned(h, 32) * F.lit(CELLS) / F.lit(2**32)}).withColumn("__cell", F.floor("__cell").cast("int")), "ring")
     counts = {r["__cell"]: r["count"] for r in at.groupBy("__cell").count().collect()}
     table = json.dumps([{"c": c, "r": [dict(zip("abst", x, strict=True)) for x in ranges]} for c, ranges in plan(counts, shards).items()])
