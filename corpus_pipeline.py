@@ -34,8 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that quote no ten words of a benchmark item."""
-    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
+    """Documents that quote neither ten words of a benchmark item nor a shorter
+    item whole; items under five words are too common to tell."""
+    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"), least=5)
     quoting = written(found.filter("n_hit > 0").select(*KEY), "quoting")
     return keyed(docs).join(quoting, KEY, "left_anti").select(*docs.columns)
 

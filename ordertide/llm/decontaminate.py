@@ -54,13 +54,14 @@ def _windows(hashes: np.ndarray, bounds: np.ndarray, length: int, known: np.ndar
     return text, starts - bounds[text], prints[starts], hash_grams_at(hashes, starts, length)
 
 
-def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of each item; an item shorter than a window is one itself."""
+def _benchmark_windows(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of each item; an item shorter than a window is one itself
+    if it has at least ``least`` words."""
     for batch in batches:
         for part, texts in slices(batch):
             hashes, bounds = hash_words(texts, ALPHANUMERIC)
             sizes = np.diff(bounds)
-            for length in {SPAN, *sizes[(sizes > 0) & (sizes < SPAN)].tolist()}:
+            for length in {SPAN, *sizes[(sizes >= least) & (sizes < SPAN)].tolist()}:
                 text, _, prints, whole = _windows(hashes, bounds, length)
                 own = np.ones(len(text), bool) if length == SPAN else sizes[text] == length
                 items = part.column("item").take(pa.array(text[own]))
@@ -88,16 +89,17 @@ def _candidates(known: Broadcast, lengths: list[int], batches: Iterator[pa.Recor
             yield pa.record_batch([*(part.column(k) for k in (*KEY, "id")), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(at), spans)], [*KEY, "id", "n_words", "spans"])
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id") -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id", least: int = 1) -> DataFrame:
     """For each row of ``docs`` (``text``) its id and key columns, ``n_words``,
     ``n_hit`` (words inside a window of a benchmark item) and ``items``, the
     sorted ids of those items as strings.
 
     Words are runs of letters and digits, A-Z in either case.  Null and empty
-    texts have no words, and items without words match nothing.
+    texts have no words, and items without words match nothing.  Items shorter
+    than a window match as a whole, if they have ``least`` words or more.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    windows = written(items.mapInArrow(_benchmark_windows, "item string, length int, bit bigint, hash bigint"), "benchmark")
+    windows = written(items.mapInArrow(functools.partial(_benchmark_windows, least), "item string, length int, bit bigint, hash bigint"), "benchmark")
     known = bitmap(windows, "bit")
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]
     source = keyed(docs, id_column).select(*KEY, F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
