@@ -7,7 +7,7 @@ place in its extract, for steps that must keep the first row of a key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,7 +81,7 @@ def read_extract(
     if fmt == "csv":
         path = extract_path(folder, table, "csv")
         schema = declared_schema(_text_reader(spark, multiline).csv(path).columns, table)
-        return read_csv_extract(spark, path, schema, multiline, position=position)[0]
+        return read_csv_extract(spark, path, schema, multiline, position=position)
     df = spark.read.parquet(extract_path(folder, table))
     return with_position(df) if position else df
 
@@ -111,6 +111,26 @@ def _null_tokens(df: DataFrame, tokens: tuple[str, ...]) -> DataFrame:
     return df.withColumns({c: F.when(~F.col(c).isin(*tokens), F.col(c)) for c in cols}) if cols else df
 
 
+CORRUPT = "_corrupt_record"
+
+
+def _csv_rows(spark: SparkSession, path: str, schema: T.StructType, multiline: bool) -> DataFrame:
+    """Every field of ``schema`` as text, and CORRUPT with the raw line where
+    it does not have as many fields as the header."""
+    names = [*(f.name for f in schema.fields), CORRUPT]
+    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return _text_reader(spark, multiline).schema(text_schema).option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+
+
+def count_malformed(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> int:
+    """Rows of a headered CSV with more or fewer fields than ``schema``.  This
+    is a scan of its own: a count taken along the way of another job grows
+    when lost tasks run again."""
+    rows = _csv_rows(spark, path, schema, multiline)
+    # All columns are read, since a line is only checked for those that are.
+    return rows.select(CORRUPT, F.hash(*(f.name for f in schema.fields)).alias("_read")).agg(F.count_if(F.col(CORRUPT).isNotNull()), F.max("_read")).first()[0]
+
+
 def read_csv_extract(
     spark: SparkSession,
     path: str,
@@ -118,40 +138,19 @@ def read_csv_extract(
     multiline: bool = True,
     tokens: tuple[str, ...] = MISSING_TOKENS,
     position: bool = False,
-) -> tuple[DataFrame, Observation]:
+) -> DataFrame:
     """Read a headered CSV with quoted fields, doubled quotes and line
     breaks inside quotes, into ``schema``.  Missing-value tokens become
-    NULL.  Returns the rows and an :class:`Observation` whose ``malformed``
-    count is filled in once the rows have been computed.
+    NULL; :func:`count_malformed` tells how many rows are malformed.
 
     A multi-line file cannot be split between tasks; callers reading large
     files without line breaks inside fields should pass ``multiline=False``.
     """
-    corrupt = "_corrupt_record"
-    text_schema = T.StructType(
-        [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-        + [T.StructField(corrupt, T.StringType(), True)]
-    )
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    raw = _csv_rows(spark, path, schema, multiline)
     if position:
         raw = with_position(raw)
-    obs = Observation()
-    raw = raw.observe(obs, F.count_if(F.col(corrupt).isNotNull()).alias("malformed"))
-    typed = _null_tokens(raw.drop(corrupt), tokens)
-    out = typed.select(
+    typed = _null_tokens(raw.drop(CORRUPT), tokens)
+    return typed.select(
         *[
             (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(
                 f.name
@@ -160,7 +159,6 @@ def read_csv_extract(
         ],
         *([POSITION] if position else []),
     )
-    return out, obs
 
 
 def _text_reader(spark: SparkSession, multiline: bool):

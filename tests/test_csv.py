@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from compare import rows_of
 from ordertide.plans.staging import staged_from_raw
-from ordertide.sources.extracts import read_csv_extract, read_extract, write_csv_extract
+from ordertide.sources.extracts import count_malformed, read_csv_extract, read_extract, write_csv_extract
 from ordertide.sources.store import TableStore
 
 
@@ -22,10 +22,10 @@ def test_malformed_rows_are_counted(spark):
     with open(path.replace("file:", ""), "w") as f:
         f.write('a,b,n\n"x","y",1\n"x","y",2,extra\n"x","y"\n"multi\nline","q""uote",3\nNA,"",4\n')
     schema = T.StructType([T.StructField(c, t) for c, t in (("a", T.StringType()), ("b", T.StringType()), ("n", T.LongType()))])
-    rows, scan = read_csv_extract(spark, path, schema)
+    rows = read_csv_extract(spark, path, schema)
     got = sorted((tuple(r) for r in rows.collect() if r["n"] in (1, 3, 4)), key=lambda r: r[2])
     assert got == [("x", "y", 1), ("multi\nline", 'q"uote', 3), (None, None, 4)]
-    assert scan.get["malformed"] == 2
+    assert count_malformed(spark, path, schema) == 2
 
 
 def test_types_come_from_the_declared_schema(spark, tmp_path):
