@@ -202,7 +202,8 @@ def _verified(k: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """For each row of ``docs`` (``text``) its id and key columns, ``size``
     (distinct ``k``-word shingles) and ``component``: the smallest id that it
-    reaches over pairs whose Jaccard similarity is at least ``percent``.
+    reaches over pairs whose Jaccard similarity is at least ``percent``.  Ids
+    may repeat or be null, so groups can share that; ``root`` tells them apart.
 
     A-Z match in either case, words are divided by blanks.  A text with fewer
     than ``k`` words is one shingle; null and empty texts have none and
@@ -250,7 +251,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     members = features.select(*KEY, "id", "size", "set").join(found.toDF("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     members = written(members.select(*KEY, "id", "size", "root"), "members")
     names = members.filter("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component"))
-    return members.join(names, "root", "left").select(*KEY, F.col("id").alias(id_column), "size", F.coalesce("component", "id").alias("component"))
+    return members.join(names, "root", "left").select(*KEY, F.col("id").alias(id_column), "size", F.coalesce("component", "id").alias("component"), "root")
 
 
 def one_of_each(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -258,7 +259,7 @@ def one_of_each(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str =
     the smallest id, and all rows without words.  Columns stay as they were."""
     groups = similar_groups(docs, k, percent, id_column)
     least = F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), *KEY)).alias("row")
-    kept = groups.filter("size > 0").groupBy("component").agg(least).select(*(f"row.{k}" for k in KEY))
+    kept = groups.filter("size > 0").groupBy("root").agg(least).select(*(f"row.{k}" for k in KEY))
     kept = written(kept.union(groups.filter("size = 0").select(*KEY)).distinct(), "kept")
     # Rows equal in id and text share their key, and one of them is enough.
     return keyed(docs, id_column).join(kept, KEY, "left_semi").dropDuplicates(KEY).select(*docs.columns)
