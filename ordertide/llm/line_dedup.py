@@ -91,21 +91,30 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def drop_shared_lines(docs: DataFrame, limit: int = 10, keep_first: bool = False, batches: int = 4, id_column: str = "doc_id") -> DataFrame:
     """``docs`` (with ``text``) without the lines that at least ``limit`` rows
-    share, plus ``__n_lines`` and ``__n_dropped``; with ``keep_first`` the
-    document with the smallest id keeps them.  Blank lines stay.  A text that
-    was null comes back empty.  Repeated rows count as separate documents.
+    share, plus ``__n_lines`` and ``__n_dropped``; with ``keep_first`` one row
+    with the smallest id keeps them (with a null id if all are null).  Blank
+    lines stay.  A text that was null comes back empty.  Repeated rows count as
+    separate documents.
     """
     spark = docs.sparkSession
     rows = keyed(docs, id_column)
+    if keep_first:
+        # Rows equal in id and text have one key, but only one of them may keep a line.
+        rows = written(docs.withColumns({KEY[0]: F.monotonically_increasing_id(), KEY[1]: F.lit(0)}), "numbered")
     source = rows.select(*KEY, F.col(id_column).cast("bigint").alias("id"), F.col("text").cast("binary").alias("text"))
     hashed = written(source.mapInArrow(_hashes, f"{KEY[0]} bigint, {KEY[1]} int, id bigint, lines array<bigint>"), "line-hashes")
+    row, place = F.col("id"), F.pmod(F.col(KEY[0]), F.lit(batches))
+    if keep_first:
+        # Batches are ranges of the id, null last, so a line's first row is in its first batch.
+        row = F.struct(F.col("id").isNull().alias("no_id"), "id", KEY[0])
+        ends = hashed.approxQuantile("id", [b / batches for b in range(1, batches)], 0.01)
+        place = F.coalesce(sum(((F.col("id") > end).cast("int") for end in ends), F.lit(0)), F.lit(batches - 1))
     runs = LineRuns(spark, limit)
     for b in range(batches):
-        arrived = hashed.filter(F.pmod(F.col(KEY[0]), F.lit(batches)) == b)
-        runs.add(arrived.select("id", F.explode("lines").alias("line")))
+        runs.add(hashed.filter(place == b).select(row.alias("id"), F.explode("lines").alias("line")))
     found = hashed.select(*KEY, "id", F.explode("lines").alias("line")).join(runs.frequent(), "line")
     if keep_first:
-        found = found.filter(~F.col("id").eqNullSafe(F.col("first")))
+        found = found.filter(F.col(KEY[0]) != F.col("first")[KEY[0]])
     drops = found.groupBy(*KEY).agg(F.collect_set("line").alias("__drop"))
     joined = rows.withColumn("text", F.col("text").cast("binary")).join(drops, KEY, "left").drop(*KEY)
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("__drop", "text"))
