@@ -5,7 +5,8 @@ Values in a credential context (``password = ...``) are then priced by the
 guesses an attacker needs: the cheapest way to build the value from common
 words, dates, repeats, keyboard walks and single characters, found by dynamic
 programming.  Only costly values are reported, so ``password = changeme`` is
-told from a generated one.
+told from a generated one.  Common words are those of the texts themselves,
+ranked by how many documents have them, and a list of words liked in passwords.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +44,9 @@ WORDS = (
 ).split()
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _RANK = {w: math.log10(i + 2) for i, w in enumerate(WORDS)}
-_LONGEST = max(map(len, WORDS))
+#: Words of a corpus have up to LONGEST letters and stand in LEAST documents; tasks have the KNOWN most common ones at hand.
+LONGEST, LEAST, KNOWN = 32, 3, 1 << 18
+_TOKEN = re.compile(rb"[0-9a-z_\x80-\xff]{3,}")
 _LEET = str.maketrans("013457@$", "oieastas")
 _NEXT = {(a, b) for row in KEYBOARD for a, b in [*zip(row, row[1:], strict=False), *zip(row[1:], row, strict=False)]}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
@@ -57,11 +61,12 @@ def _run(value: str, start: int, follows) -> int:
     return end
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: dict[str, float] = _RANK) -> float:
     """Decimal logarithm of the guesses that ``value`` withstands.
 
     The cheapest segmentation into words (also capitalized or with digits for
-    letters), dates, repeats, keyboard walks and single characters.  Time is
+    letters), dates, repeats, keyboard walks and single characters.  ``words`` has
+    the logarithm of each word's rank.  Time is
     in proportion to the length, for each kind of part has a bounded length or
     is taken as far as it goes.
     """
@@ -73,8 +78,8 @@ def guess_cost(value: str) -> float:
     alike_until = walk_until = 0
     for i in range(len(value)):
         parts = [(i + 1, single)]
-        for end in range(i + 2, min(i + _LONGEST, len(value)) + 1):
-            if (cost := _RANK.get(low[i:end])) is not None or (cost := _RANK.get(plain[i:end], math.inf) + 0.5) < math.inf:
+        for end in range(i + 2, min(i + LONGEST, len(value)) + 1):
+            if (cost := words.get(low[i:end])) is not None or (cost := words.get(plain[i:end], math.inf) + 0.5) < math.inf:
                 parts.append((end, cost + PART + 0.3 * (value[i:end] != low[i:end])))
         if m := _DATE.match(value, i):
             parts.append((m.end(), PART + (2.1 if m.end() - i == 4 else 4.6)))
@@ -87,7 +92,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def spans_of(text: str, low: bytes, limit: float) -> list[tuple[int, int, int]]:
+def spans_of(text: str, low: bytes, limit: float, words: dict[str, float] = _RANK) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets, sorted; positions are code points."""
     found, priced = [], []
     if any(h in low for h in ASSIGN_HINTS):
@@ -100,7 +105,7 @@ def spans_of(text: str, low: bytes, limit: float) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(h in low for h in CONTEXT_HINTS):
         priced += [m.span(1) for m in CONTEXT.finditer(text)]
-    found += [(a, 3, b) for a, b in set(priced) if b - a >= 6 and guess_cost(text[a:b]) >= limit]
+    found += [(a, 3, b) for a, b in set(priced) if b - a >= 6 and guess_cost(text[a:b], words) >= limit]
     return sorted(found)
 
 
@@ -123,7 +128,32 @@ def _with_hex(texts: pa.BinaryArray) -> np.ndarray:
     return out
 
 
-def _scan(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Plain words and how many texts have them.  Values of credentials don't
+    count, so a secret that was copied often is no word."""
+    for batch in batches:
+        for _, texts in slices(batch):
+            counts: Counter[bytes] = Counter()
+            for raw in texts.to_pylist():
+                low = raw.lower()
+                for pattern, hints in ((ASSIGN, ASSIGN_HINTS), (CONTEXT, CONTEXT_HINTS)):
+                    if any(h in low for h in hints):
+                        low = pattern.sub(" ", low.decode()).encode()
+                counts.update(set(_TOKEN.findall(low)))
+            words = [w for w in counts if len(w) <= LONGEST and w.isalpha()]
+            yield pa.record_batch([pa.array([w.decode() for w in words], pa.string()), pa.array([counts[w] for w in words], pa.int64())], ["word", "n"])
+
+
+def word_ranks(texts: DataFrame) -> dict[str, float]:
+    """Logarithm of the rank of common words of ``texts`` (a binary column
+    ``text``) and of those in WORDS."""
+    counts = texts.mapInArrow(_counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.filter(F.col("n") >= LEAST).orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    ranks = {r["word"]: math.log10(i + 2) for i, r in enumerate(top)}
+    return ranks | {w: min(cost, ranks.get(w, cost)) for w, cost in _RANK.items()}
+
+
+def _scan(limit: float, words: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
             spans = []
@@ -131,7 +161,7 @@ def _scan(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 raw = raw.as_py()
                 low = raw.lower()
                 hinted = maybe_hex or b"akia" in low or any(h in low for h in ASSIGN_HINTS + CONTEXT_HINTS)
-                spans.append([{"start": a, "kind": KINDS[k], "end": b} for a, k, b in spans_of(raw.decode(), low, limit)] if hinted else [])
+                spans.append([{"start": a, "kind": KINDS[k], "end": b} for a, k, b in spans_of(raw.decode(), low, limit, words)] if hinted else [])
             columns = {n: part.column(n) for n in part.schema.names if n != "text"}
             columns["__secrets"] = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])))
             yield pa.record_batch(list(columns.values()), list(columns))
@@ -144,5 +174,5 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", limit: float = 10.0
     """
     source = docs.select(F.col(id_column).alias("__id"), F.col("text").cast("binary").alias("text"))
     kind = source.schema["__id"].dataType.simpleString()
-    out = source.mapInArrow(functools.partial(_scan, limit), f"__id {kind}, __secrets array<struct<start:bigint,kind:string,end:bigint>>")
+    out = source.mapInArrow(functools.partial(_scan, limit, word_ranks(source.select("text"))), f"__id {kind}, __secrets array<struct<start:bigint,kind:string,end:bigint>>")
     return out.select(F.col("__id").alias(id_column), F.col("__secrets").alias("secrets"))
