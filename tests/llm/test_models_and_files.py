@@ -32,6 +32,18 @@ def test_scores_tell_order_from_disorder(spark):
     assert (got[5000].n_words, got[5001].log_likelihood, got[5000].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_order_counts_for_words_beyond_the_most_frequent(spark):
+    """Held-out sentences of a made-up grammar, only of its rarer words."""
+    rng = random.Random(4)
+    common, rare = ([[f"{kind}{part}x{i}" for i in range(n)] for part in range(6)] for kind, n in (("c", 20), ("r", 40)))
+    text = lambda *kinds: " ".join(rng.choice(rng.choice(kinds)[part]) for _ in range(40) for part in range(6))
+    held = [text(rare) for _ in range(20)]
+    shuffled = [" ".join(rng.sample(t.split(), 240)) for t in held]
+    rows = [(i, text(common, common, rare)) for i in range(400)] + [(1000 + i, t) for i, t in enumerate(held)] + [(2000 + i, t) for i, t in enumerate(shuffled)]
+    got = {r.doc_id: r.mean_log_likelihood for r in lm_score.score(spark.createDataFrame(rows, "doc_id int, text string").repartition(4, "doc_id")).collect()}
+    assert all(got[1000 + i] > got[2000 + i] + 0.5 for i in range(20))
+
+
 def test_joined_counts_of_rare_words_give_the_same_scores(spark):
     rows = [(i, " ".join(f"w{i * j % 211}" for j in range(1, 60))) for i in range(40)] + [(3, "w3 rare"), (3, "w3 rare"), (None, "rare " * 9), (50, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
