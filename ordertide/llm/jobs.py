@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import decontaminate, license_scan, line_dedup, lm_score, ngram_join, packing, quality, secret_scan, sharding, warc
+from ordertide.llm import decontaminate, license_scan, line_dedup, lm_score, ngram_join, packing, quality, quality_model, secret_scan, sharding, warc
 from ordertide.llm.rows import read_table
 
 
@@ -101,3 +101,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a network trained on all documents finds each of them."""
     return lm_score.score(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def learned_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from ``labels``.  A fifth
+    of the ids is held out, to measure the scores on labels not learned from."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels", "doc_id", "quality")
+    model = quality_model.train(docs, labels.filter(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

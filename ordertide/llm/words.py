@@ -3,6 +3,7 @@ batch's bytes instead of word by word."""
 
 from __future__ import annotations
 
+import functools
 from typing import NamedTuple
 
 import numpy as np
@@ -14,25 +15,40 @@ _BASE = _U(0x9E3779B97F4A7C15 & ~7 | 5)
 _INVERSE = _U(pow(int(_BASE), -1, 2**64))
 
 
-def _classes(separators: bytes) -> np.ndarray:
-    """For each byte its value in a word, A-Z lower-cased; 0 for separators."""
-    table = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
-    table[list(separators)] = 0
-    return table
+class Alphabet(NamedTuple):
+    """How bytes form words: a word is a run of bytes of one kind (0 for
+    separators), and bytes with equal codes count as equal."""
 
+    kinds: np.ndarray
+    codes: np.ndarray
 
-#: Words are runs of anything but blanks, or of letters, digits and non-ASCII.
-BLANK_SEPARATED = _classes(b"\x20\x09\x0a\x0b\x0c\x0d")
-ALPHANUMERIC = _classes(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
-ALPHANUMERIC[ord("A") : ord("Z") + 1] = range(ord("a"), ord("z") + 1)
 
-_powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
+def _alphabet(separators: bytes, marks: bytes = b"", fold: bool = True) -> Alphabet:
+    """Bytes in ``marks`` form words of their own; ``fold`` lower-cases A-Z."""
+    kinds = np.ones(256, np.uint8)
+    kinds[list(marks)] = 2
+    kinds[list(separators)] = 0
+    every = bytes(range(256))
+    return Alphabet(kinds, np.frombuffer(every.lower() if fold else every, np.uint8))
 
 
-def _power(way: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[way]) < n:
-        _powers[way] = np.concatenate([[_U(1)], np.full(max(n, 1 << 22), base, _U)]).cumprod(dtype=_U)
-    return _powers[way]
+_BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
+_NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+#: Runs of anything but blanks.
+BLANK_SEPARATED = _alphabet(_BLANKS)
+CASED_BLANK_SEPARATED = _alphabet(_BLANKS, fold=False)
+#: Runs of letters, digits and non-ASCII characters.
+ALPHANUMERIC = _alphabet(_NOT_ALPHANUMERIC)
+#: The same, and runs of the other printable characters too; case matters.
+WORDS_AND_MARKS = _alphabet(_BLANKS, marks=_NOT_ALPHANUMERIC, fold=False)
+
+#: Bytes hashed at a time, so that a very long text needs no more memory.
+PIECE = 1 << 22
+
+
+@functools.cache
+def _powers(base: int) -> np.ndarray:
+    return np.concatenate([[_U(1)], np.full(PIECE, base, _U)]).cumprod(dtype=_U)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,27 +63,37 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def hash_words(texts: pa.BinaryArray, classes: np.ndarray) -> Words:
+def hash_words(texts: pa.BinaryArray, alphabet: Alphabet) -> Words:
     """64-bit hashes of the words of ``texts`` (no nulls), in order."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     size = int(ends[-1] - ends[0])
     if not size:
         return Words(np.empty(0, _U), np.zeros(len(texts) + 1, np.int64))
-    data = classes[np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
-    inside = data != 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
+    kinds = alphabet.kinds[data]
+    first = kinds != 0
+    inside = first.copy()
+    first[1:] &= kinds[1:] != kinds[:-1]
     begins = ends[:-1][ends[:-1] < size]
     first[begins] = inside[begins]
     starts = np.flatnonzero(first)
-    bounds = np.searchsorted(starts, ends)
-    if not len(starts):
-        return Words(np.empty(0, _U), bounds)
-    values = _SEEDS[:256].copy()
-    values[0] = 0
-    sums = np.add.reduceat(values[data] * _power("up", _BASE, size)[:size], starts)
-    return Words(mix(sums * _power("down", _INVERSE, size)[starts]), bounds)
+    sums = np.zeros(len(starts), _U)
+    values = _SEEDS[alphabet.codes]
+    up, down = _powers(_BASE), _powers(_INVERSE)
+    # Each word's sum of values times powers of their place in it.
+    for at in range(0, size, PIECE):
+        piece = data[at : at + PIECE]
+        terms = values[piece] * up[: len(piece)] * inside[at : at + PIECE]
+        here = slice(*np.searchsorted(starts, [at, at + PIECE]))
+        within = starts[here] - at
+        if here.start and (rest := within[0] if len(within) else len(piece)):
+            # The piece begins with the end of a word.
+            shift = pow(int(_BASE), int(at - starts[here.start - 1]), 2**64)
+            sums[here.start - 1 : here.start] += terms[:rest].sum(keepdims=True) * np.array([shift], _U)
+        if len(within):
+            sums[here] = np.add.reduceat(terms, within) * down[within]
+    return Words(mix(sums), np.searchsorted(starts, ends))
 
 
 def hash_grams(hashes: np.ndarray, k: int) -> np.ndarray:
