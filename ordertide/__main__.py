@@ -1,12 +1,12 @@
 """Command line: run the pipeline's steps against a folder of extracts and
-a warehouse folder.
+a database of Spark's catalog, which needs a metastore to outlive the step.
 
     python -m ordertide inventory RAW
     python -m ordertide quality RAW
-    python -m ordertide stage RAW WAREHOUSE
-    python -m ordertide refresh WAREHOUSE
-    python -m ordertide load RAW WAREHOUSE [--now 2024-06-01T00:00:00]
-    python -m ordertide run RAW WAREHOUSE
+    python -m ordertide stage RAW DATABASE
+    python -m ordertide refresh DATABASE
+    python -m ordertide load RAW DATABASE [--now 2024-06-01T00:00:00]
+    python -m ordertide run RAW DATABASE
 
 Each step prints its result table.  The exit status is 1 when a table
 failed to load or build, or a check failed, so a scheduler can react.
@@ -39,11 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, text in (("stage", "clean every extract into staging"), ("run", "quality, staging and models")):
         s = sub.add_parser(name, help=text)
         s.add_argument("raw")
-        s.add_argument("warehouse")
-    sub.add_parser("refresh", help="rebuild the models from staging").add_argument("warehouse")
+        s.add_argument("database")
+    sub.add_parser("refresh", help="rebuild the models from staging").add_argument("database")
     load = sub.add_parser("load", help="incremental load of every staging table")
     load.add_argument("raw")
-    load.add_argument("warehouse")
+    load.add_argument("database")
     load.add_argument("--now", type=dt.datetime.fromisoformat, default=None)
     p.add_argument("--checkpoint-dir", default=None, help="folder shared by the cluster")
     return p
@@ -58,7 +58,7 @@ def _print(result: DataFrame) -> None:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     existing = SparkSession.getActiveSession()
-    spark = existing or builder(checkpoint_dir=args.checkpoint_dir).getOrCreate()
+    spark = existing or builder(checkpoint_dir=args.checkpoint_dir).enableHiveSupport().getOrCreate()
     failed = False
     if args.step == "inventory":
         _print(checks.dataset_inventory(spark, args.raw))
@@ -68,15 +68,15 @@ def main(argv: list[str] | None = None) -> int:
         _print(quality_issues(report))
         failed = report.first()["report_status"] == "FAIL"
     elif args.step == "stage":
-        status = load_staging(spark, args.raw, TableStore(spark, args.warehouse))
+        status = load_staging(spark, args.raw, TableStore(spark, args.database))
         _print(status)
         failed = any(r["status"] != "loaded" for r in status.collect())
     elif args.step == "refresh":
-        verdicts, result = refresh.refresh_marts_in(spark, TableStore(spark, args.warehouse))
+        verdicts, result = refresh.refresh_marts_in(spark, TableStore(spark, args.database))
         _print(verdicts)
         failed = result.failed is not None
     elif args.step == "load":
-        store = TableStore(spark, args.warehouse)
+        store = TableStore(spark, args.database)
         sources = {
             t: read_extract(spark, args.raw, src, position=True)
             for t, src in DEFAULT_MANIFEST.items()
@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
         for r in results:
             print(f"{r.table_name}: {r.load_type}, {r.rows} rows, run {r.run_number}, {r.skipped} skipped")
     elif args.step == "run":
-        status = refresh.run_raw_to_marts(spark, args.raw, TableStore(spark, args.warehouse))
+        status = refresh.run_raw_to_marts(spark, args.raw, TableStore(spark, args.database))
         _print(status)
         failed = any(r["status"] != "written" for r in status.collect())
     if existing is None:

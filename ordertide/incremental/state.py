@@ -74,10 +74,6 @@ def read_watermarks(spark: SparkSession, history: DataFrame | None, names: Seque
     )
 
 
-#: Each record is a segment; the small state table is rewritten beyond so many.
-MOST_SEGMENTS = 64
-
-
 class LoadState:
     """Append-only load state kept as a table of a :class:`TableStore`.
 
@@ -139,5 +135,4 @@ class LoadState:
         )
         marks = self._load_marks()
         self.store.append(row, self.table)
-        self.store.merge_segments(self.table, over=MOST_SEGMENTS)
         marks[table_name] = Watermark(table_name, loaded_at, int(run_number), max_event_at)

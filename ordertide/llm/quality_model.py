@@ -183,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column:
     vectors = spark.sparkContext.broadcast(word_vectors(docs))
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).na.drop()
     known = known.orderBy(F.xxhash64("id"), "id", "label").limit(rows)
-    marked = docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text")).join(known, "id").select("id", "label", "text")
+    marked = docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text")).join(F.broadcast(known), "id")
     found = marked.select("label", "text").mapInArrow(functools.partial(_features, vectors), "label int, features binary").collect()
     # In an order of their own, so that the result does not depend on the partitions.
     found = sorted((r["features"], r["label"]) for r in found)

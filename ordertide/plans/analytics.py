@@ -295,14 +295,14 @@ def order_revenue(items: DataFrame) -> DataFrame:
 
 
 def person_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """(person, order id, earliest purchase time of the order's rows) for
-    every order of every customer id the person holds."""
+    """(person, order id, earliest and latest purchase time of the order's
+    rows) for every order of every customer id the person holds."""
     ids = customers.select("customer_unique_id", "customer_id").distinct()
     o = orders.select("customer_id", "order_id", "order_purchase_timestamp")
     return (
         ids.join(o, "customer_id", "inner")
         .groupBy("customer_unique_id", "order_id")
-        .agg(F.min("order_purchase_timestamp").alias("order_time"))
+        .agg(F.min("order_purchase_timestamp").alias("order_time"), F.max("order_purchase_timestamp").alias("latest_time"))
     )
 
 
@@ -319,7 +319,7 @@ def unique_customer_value_of(customers: DataFrame, orders: DataFrame, items: Dat
         F.sum(F.coalesce(F.col("_revenue"), F.lit(0))).alias("revenue"),
     )
     times = po.groupBy("customer_unique_id").agg(
-        F.min("order_time").alias("first_purchase"), F.max("order_time").alias("last_purchase")
+        F.min("order_time").alias("first_purchase"), F.max("latest_time").alias("last_purchase")
     )
     out = join_null_safe(ids, per_person, ["customer_unique_id"], "left")
     out = join_null_safe(out, times, ["customer_unique_id"], "left")

@@ -284,16 +284,20 @@ def _items_with_month(items_enriched: DataFrame, orders_enriched: DataFrame, ext
     return items_enriched.join(o, "order_id", "left").withColumns(_month_cols(F.col("order_purchase_timestamp")))
 
 
-def mart_product(items_enriched: DataFrame, orders_enriched: DataFrame) -> DataFrame:
-    """Monthly product sales with one revenue rank over all product-months.
-    Items without an order fall under a NULL year and month."""
+def product_months(items_enriched: DataFrame, orders_enriched: DataFrame) -> DataFrame:
+    """Monthly product sales.  Items without an order fall under a NULL year
+    and month."""
     rows = _items_with_month(items_enriched, orders_enriched, [])
-    grouped = rows.groupBy("product_id", "product_category_name", "order_year", "order_month").agg(
+    return rows.groupBy("product_id", "product_category_name", "order_year", "order_month").agg(
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
         F.sum("item_total").cast(SUM_MONEY).alias("total_revenue"),
         mean_half_up(F.sum(to_cents(F.col("price"))), F.count("price"), 2).cast(SUM_MONEY).alias("avg_price"),
     )
-    return global_rank(grouped, "total_revenue", "revenue_rank").select(
+
+
+def ranked_products(product_months: DataFrame) -> DataFrame:
+    """One revenue rank over all product-months."""
+    return global_rank(product_months, "total_revenue", "revenue_rank").select(
         "product_id",
         "product_category_name",
         "order_year",
@@ -305,6 +309,10 @@ def mart_product(items_enriched: DataFrame, orders_enriched: DataFrame) -> DataF
     )
 
 
+def mart_product(items_enriched: DataFrame, orders_enriched: DataFrame) -> DataFrame:
+    return ranked_products(product_months(items_enriched, orders_enriched))
+
+
 def mart_seller(items_enriched: DataFrame, orders_enriched: DataFrame) -> DataFrame:
     """Monthly seller performance.  Delivery days are averaged and late rows
     counted per item row."""

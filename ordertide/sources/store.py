@@ -1,57 +1,33 @@
-"""A folder of Parquet tables with replace and append.
-
-Plain Parquet folders cannot be overwritten by a plan that reads them, and
-an interrupted overwrite leaves nothing readable.  Each table here is a
-sequence of *generations*; a generation is a sequence of *segments*, each
-one complete Spark write with its ``_SUCCESS`` marker:
-
-    <root>/<table>/g00000002/s00000001/part-*.parquet
-                             s00000002/part-*.parquet   (an append)
-
-Replacing writes a new generation; appending writes a new segment of the
-current one.  A generation may be partitioned by columns (for example the
-order year of a mart), so readers filtering on them skip whole folders;
-such a generation keeps its schema in ``_schema.json``, so column order and
-types survive the folder layout.  Readers take the newest generation whose first segment is
-complete, and every complete segment in it, so a failed write leaves the
-previous content readable and a table may be replaced by a query over
-itself.  Earlier generations stay on disk, so DataFrames still reading them
-keep working.  A table that one job replaces over and over can be told to
-keep only the last few of that job's own; expiring others is left to the
-operator.  :meth:`TableStore.merge_segments` turns many appends into one write.
-
-All paths go through Hadoop's FileSystem, so any Hadoop URI works.
+"""Tables in a database of Spark's catalog, with replace and append.
+
+A table's rows are written with ``saveAsTable`` under a name of their own, and
+a view with the table's name then shows them.  So readers see the old rows or
+the new ones, a failed write changes nothing, and a table may be replaced by a
+query over itself.  Earlier rows stay for those who still read them, except
+where a job that replaces a table over and over says how many to keep.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import threading
 import uuid
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GEN = re.compile(r"^g(\d{8})$")
-_SEG = re.compile(r"^s(\d{8})$")
-
 
 class MissingTable(LookupError):
-    """The table has no committed generation."""
-
+    """The database has no such table."""
 
-# One lock per table path: writes to the same table from several driver
-# threads take turns choosing their generation or segment number.
-_LOCKS: dict[str, threading.RLock] = {}
-_LOCKS_GUARD = threading.Lock()
 
+class Built(NamedTuple):
+    """Rows written for a table that does not show them yet."""
 
-def _table_lock(path: str) -> threading.RLock:
-    with _LOCKS_GUARD:
-        return _LOCKS.setdefault(path, threading.RLock())
+    rows_in: str
+    columns: list[str]
+    count: int
 
 
 def session_work_root(spark: SparkSession) -> str:
@@ -73,182 +49,103 @@ def session_work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@dataclass
+def _quoted(*names: str) -> str:
+    return ".".join(f"`{n.replace('`', '``')}`" for n in names)
+
+
 class TableStore:
-    spark: SparkSession
-    root: str
-    #: Generations that this object has written, by table, oldest first.
-    _own: dict[str, list[str]] = field(default_factory=dict, repr=False)
+    """The tables of ``database``, which is made if it does not exist: in the
+    session's warehouse, or under ``location``."""
+
+    #: The view's property that names the table behind it.
+    ROWS = "ordertide.rows"
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
+        self.spark = spark
+        self.database = database
+        where = " LOCATION '{}'".format(location.replace("'", "\\'")) if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{where}")
+        self._own: dict[str, list[str]] = {}
+        self._appending = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "TableStore":
-        """A new, empty store under the session's shared work folder."""
-        base = session_work_root(spark)
-        return cls(spark, f"{base}/ordertide-{label}-{uuid.uuid4().hex[:12]}")
-
-    # -- file system helpers -------------------------------------------------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
-    def _children(self, path: str, pattern: re.Pattern) -> list[tuple[int, str]]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            m = pattern.match(name)
-            if m and st.isDirectory():
-                out.append((int(m.group(1)), f"{path}/{name}"))
-        return sorted(out)
-
-    def _complete(self, path: str) -> bool:
-        fs, p = self._fs(f"{path}/_SUCCESS")
-        return bool(fs.exists(p))
-
-    # -- layout ---------------------------------------------------------------
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _current(self, name: str) -> tuple[int, list[str]] | None:
-        for gen, gpath in reversed(self._children(self.table_path(name), _GEN)):
-            segs = [s for _, s in self._children(gpath, _SEG) if self._complete(s)]
-            if segs and segs[0].endswith("s00000001"):
-                return gen, segs
-        return None
+        """A new, empty database under the session's shared work folder."""
+        name = f"ordertide_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+        return cls(spark, name, f"{session_work_root(spark)}/{name}")
+
+    @property
+    def root(self) -> str:
+        """The folder that holds the tables' files."""
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self.spark.catalog.tableExists(_quoted(self.database, name))
 
-    def segments(self, name: str) -> list[str]:
-        cur = self._current(name)
-        if cur is None:
+    def _rows_of(self, name: str) -> str:
+        if not self.exists(name):
             raise MissingTable(name)
-        return cur[1]
-
-    def _layout(self, gpath: str) -> tuple[T.StructType, list[str]] | None:
-        """Schema and partition columns of a partitioned generation."""
-        fs, p = self._fs(f"{gpath}/_schema.json")
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        meta = json.loads(text)
-        return T.StructType.fromJson(meta["schema"]), list(meta["partition_by"])
-
-    def _write_layout(self, gpath: str, schema: T.StructType, partition_by: list[str]) -> None:
-        fs, p = self._fs(f"{gpath}/_schema.json")
-        out = fs.create(p, True)
-        try:
-            out.write(json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by}).encode("utf-8"))
-        finally:
-            out.close()
-
-    def schema(self, name: str) -> T.StructType:
-        segs = self.segments(name)
-        layout = self._layout(segs[0].rsplit("/", 1)[0])
-        return layout[0] if layout else self.spark.read.parquet(segs[0]).schema
+        return self.spark.sql(f"SHOW TBLPROPERTIES {_quoted(self.database, name)} ('{self.ROWS}')").first()["value"]
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """The table's current rows; only ``columns`` if given (pruned at the
         scan)."""
-        segs = self.segments(name)
-        layout = self._layout(segs[0].rsplit("/", 1)[0])
-        if layout is None:
-            schema = self.spark.read.parquet(segs[0]).schema
-            df = self.spark.read.schema(schema).parquet(*segs)
-        else:
-            schema, _ = layout
-            parts = [self.spark.read.schema(schema).option("basePath", s).parquet(s) for s in segs]
-            df = parts[0]
-            for part in parts[1:]:
-                df = df.unionByName(part)
-            df = df.select(*schema.fieldNames())
+        # Streams append from sessions of their own, which this one must notice.
+        self.spark.catalog.refreshTable(_quoted(self.database, self._rows_of(name)))
+        df = self.spark.table(_quoted(self.database, name))
         return df.select(*columns) if columns else df
 
-    # -- writes ---------------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-        obs = Observation()
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    def schema(self, name: str) -> T.StructType:
+        return self.read(name).schema
+
+    def count(self, name: str) -> int:
+        return self.read(name).count()
+
+    def build(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> Built:
+        """Write ``df`` for table ``name``, which shows it once it is published."""
+        rows = f"{name}__{uuid.uuid4().hex[:12]}"
+        written = Observation()
+        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return int(obs.get["rows"])
+        writer.saveAsTable(_quoted(self.database, rows))
+        return Built(rows, df.columns, int(written.get["rows"]))
+
+    def read_built(self, built: Built) -> DataFrame:
+        return self.spark.table(_quoted(self.database, built.rows_in)).select(*map(_quoted, built.columns))
+
+    def publish(self, built: Built, name: str) -> None:
+        # Folders of a partitioned table put their columns last; the view keeps the order.
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_quoted(self.database, name)} TBLPROPERTIES ('{self.ROWS}' = '{built.rows_in}') "
+            f"AS SELECT {', '.join(map(_quoted, built.columns))} FROM {_quoted(self.database, built.rows_in)}"
+        )
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None, keep: int | None = None) -> int:
         """Replace the table, schema included, with ``df``; returns the rows
         written.  ``df`` may read the table itself.  With ``partition_by``,
         rows are laid out in folders by those columns.  With ``keep``, only the
-        last so many of the generations that this object wrote stay."""
-        with _table_lock(self.table_path(name)):
-            gens = self._children(self.table_path(name), _GEN)
-            gen = (gens[-1][0] + 1) if gens else 1
-            gpath = f"{self.table_path(name)}/g{gen:08d}"
-            if partition_by:
-                self._write_layout(gpath, df.schema, list(partition_by))
-            rows = self._write(df, f"{gpath}/s00000001", list(partition_by or []))
-            own = self._own.setdefault(name, [])
-            own.append(gpath)
-            while keep and len(own) > keep:
-                fs, old = self._fs(own.pop(0))
-                fs.delete(old, True)
-            return rows
-
-    def merge_segments(self, name: str, over: int = 1) -> None:
-        """Rewrite a table of more than ``over`` segments as one.  Readers see
-        the same rows before, during and after it."""
-        with _table_lock(self.table_path(name)):
-            segments = self.segments(name)
-            if len(segments) > over:
-                layout = self._layout(segments[0].rsplit("/", 1)[0])
-                self.replace(self.read(name), name, layout[1] if layout else None)
-
-    def build(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[str, int]:
-        """Write ``df`` beside the table without readers seeing it.  Returns
-        the folder for :meth:`publish`, and the rows written."""
-        path = f"{self.table_path(name)}/building-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            self._write_layout(path, df.schema, list(partition_by))
-        return path, self._write(df, f"{path}/s00000001", list(partition_by or []))
-
-    def publish(self, built: str, name: str) -> None:
-        """Make what :meth:`build` wrote the table's content, by one rename."""
-        with _table_lock(self.table_path(name)):
-            gens = self._children(self.table_path(name), _GEN)
-            fs, source = self._fs(built)
-            _, target = self._fs(f"{self.table_path(name)}/g{(gens[-1][0] + 1) if gens else 1:08d}")
-            if not fs.rename(source, target):
-                raise OSError(f"{built} could not be published")
+        last so many versions that this object wrote stay."""
+        built = self.build(df, name, partition_by)
+        self.publish(built, name)
+        own = self._own.setdefault(name, [])
+        own.append(built.rows_in)
+        while keep and len(own) > keep:
+            self.spark.sql(f"DROP TABLE {_quoted(self.database, own.pop(0))}")
+        return built.count
 
     def append(self, df: DataFrame, name: str) -> int:
         """Append ``df`` by column name, cast to the table's types; creates
-        the table if it does not exist.  Returns the rows appended."""
-        with _table_lock(self.table_path(name)):
-            cur = self._current(name)
-            if cur is None:
+        the table if it does not exist.  Returns the rows appended.  Appends
+        of one store take turns."""
+        with self._appending:
+            if not self.exists(name):
                 return self.replace(df, name)
-            gen, _ = cur
-            target = self.schema(name)
-            missing = [f.name for f in target.fields if f.name not in df.columns]
-            extra = [c for c in df.columns if c not in {f.name for f in target.fields}]
-            if extra:
-                raise ValueError(f"columns not in {name}: {extra}")
-            aligned = df.select(
-                *[
-                    (F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name)
-                    for f in target.fields
-                ]
-            )
-            gpath = f"{self.table_path(name)}/g{gen:08d}"
-            last = max(n for n, _ in self._children(gpath, _SEG))
-            layout = self._layout(gpath)
-            return self._write(aligned, f"{gpath}/s{last + 1:08d}", layout[1] if layout else None)
-
-    def count(self, name: str) -> int:
-        return self.read(name).count()
+            rows = _quoted(self.database, self._rows_of(name))
+            target = self.spark.table(rows).schema
+            if extra := set(df.columns) - set(target.names):
+                raise ValueError(f"columns not in {name}: {sorted(extra)}")
+            aligned = df.select(*((F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields))
+            written = Observation()
+            aligned.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(rows)
+            return int(written.get["rows"])

@@ -38,8 +38,6 @@ from ordertide.sources.store import TableStore
 
 #: Running totals are rewritten for each batch; readers have so many batches' time.
 KEPT_TOTALS = 5
-#: Tables that streams append to are rewritten as one segment at a start beyond so many.
-MOST_SEGMENTS = 200
 
 
 def read_landing(
@@ -86,11 +84,6 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
-def _merge(store: TableStore, table: str) -> None:
-    if store.exists(table):
-        store.merge_segments(table, over=MOST_SEGMENTS)
-
-
 def ingest_reviews(
     stream: DataFrame, store: TableStore, table: str, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
@@ -100,7 +93,6 @@ def ingest_reviews(
     schema = STAGING_SCHEMAS["stg_order_reviews"]
     rows = clean_rows_incremental(stream.drop(cleaning.POSITION), schema).dropDuplicates()
     started = []
-    _merge(store, table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if not started and store.exists(table):
@@ -123,7 +115,6 @@ def ingest_first_per_key(
     """Append to ``table`` the first row (in extract position) of every key
     not yet stored.  Cleaning is the incremental loader's."""
     schema = STAGING_SCHEMAS.get(table)
-    _merge(store, table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_incremental(batch, schema)

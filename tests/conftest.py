@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+        .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -104,6 +104,47 @@ def test_reviews_and_payments_by_order(spark):
     }
 
 
+def test_monthly_sales_of_products_and_sellers(spark):
+    """Two orders, one of them late, an item without an order, and a seller
+    listed twice, whose items therefore count for both places."""
+    o = orders(spark, [("O1", "C1", T0 + dt.timedelta(days=3), T0 + dt.timedelta(days=1)), ("O2", "C1", None, None)])
+    items = table(
+        spark,
+        "stg_order_items",
+        [
+            ("O1", 1, "P1", "S1", T0, D("10.00"), D("1.00")),
+            ("O1", 2, "P1", "S1", T0, D("15.01"), D("0.00")),
+            ("O2", 1, "P2", "S2", T0, D("26.01"), D("0.00")),
+            ("O9", 1, "P1", "S2", T0, D("5.00"), None),
+        ],
+    )
+    products = table(spark, "stg_products", [("P1", "toys", *[None] * 7)])
+    sellers = table(spark, "stg_sellers", [("S1", 1, "a", "SP"), ("S1", 2, "b", "RJ")])
+    enriched, dated = models.int_order_items_enriched(items, products, sellers), models.int_orders_enriched(o)
+    got = {tuple(r) for r in models.mart_product(enriched, dated).collect()}
+    assert got == {
+        ("P1", "toys", 2023, "2023-01", 1, D("52.02"), D("12.51"), 1),
+        ("P2", None, 2023, "2023-01", 1, D("26.01"), D("26.01"), 2),
+        ("P1", "toys", None, None, 1, None, D("5.00"), 3),
+    }
+    got = {tuple(r) for r in models.mart_seller(enriched, dated).collect()}
+    assert got == {
+        *(("S1", *place, 2023, "2023-01", 1, D("26.01"), D("12.51"), 3.0, 2) for place in (("a", "SP"), ("b", "RJ"))),
+        ("S2", None, None, 2023, "2023-01", 1, D("26.01"), D("26.01"), None, 0),
+        ("S2", None, None, None, None, 1, None, D("5.00"), None, 0),
+    }
+
+
+def test_an_order_listed_twice_has_two_purchase_times(spark):
+    from ordertide.plans.analytics import unique_customer_value_of
+
+    later = T0 + dt.timedelta(days=120)
+    o = table(spark, "stg_orders", [("O1", "C1", "created", t, None, None, None, None) for t in (T0, later)])
+    people = table(spark, "stg_customers", [("C1", "u1", 1, "city", "SP")])
+    row = unique_customer_value_of(people, o, table(spark, "stg_order_items", [])).first()
+    assert (row.orders, row.first_purchase, row.last_purchase, row.repeat_buyer) == (1, T0, later, False)
+
+
 def test_top_sellers_keep_ties(spark):
     from ordertide.plans.analytics import top_sellers_by_gmv_of
 

@@ -51,6 +51,22 @@ def test_refresh_stops_after_a_failed_model(spark, sf001):
     assert {r["status"] for r in rows.values()} == {"ERROR"}
 
 
+def test_models_after_a_failed_one_keep_their_rows(spark, sf001, monkeypatch):
+    from ordertide.plans import models, refresh
+
+    store = TableStore.fresh(spark, "test-model-order")
+    load_staging(spark, sf001, store)
+    assert len(refresh.refresh_models(store).counts) == 11
+    before = {n: store._rows_of(n) for n in models.MODEL_ORDER}
+    broken = lambda *tables: tables[0].select("no_such_column")
+    monkeypatch.setitem(models.MODEL_FUNCTIONS, "fact_order_items", broken)
+    monkeypatch.setitem(models.MODEL_FUNCTIONS, "mart_product", broken)
+    result = refresh.refresh_models(store)
+    assert result.failed == "fact_order_items" and "no_such_column" in result.error
+    written = {n for n in before if store._rows_of(n) != before[n]}
+    assert written == set(result.counts) == {n for n in before if n.startswith("int_")}
+
+
 def test_marts_are_never_built_from_an_earlier_runs_staging(spark, sf001, tmp_path):
     from ordertide.plans.refresh import run_raw_to_marts
 
@@ -61,8 +77,8 @@ def test_marts_are_never_built_from_an_earlier_runs_staging(spark, sf001, tmp_pa
         os.symlink(os.path.join(sf001, f"raw_{name}.parquet"), tmp_path / f"raw_{name}.parquet")
     second = {r["table_name"]: r["status"] for r in run_raw_to_marts(spark, str(tmp_path), store).collect()}
     assert second["stg_products"] == second["stg_geolocation"] == "failed" and second["stg_orders"] == "written"
-    # Both models of the first level that read a missing table are reported.
-    assert second["int_customers_geo"] == second["int_order_items_enriched"] == "failed"
+    # Only the first model that reads a missing table has failed; the run ends there.
+    assert second["int_customers_geo"] == "failed" and second["int_order_items_enriched"] == "skipped"
     assert "written" not in {s for t, s in second.items() if not t.startswith("stg_")}
 
 

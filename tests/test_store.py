@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from ordertide.sources.store import TableStore
+import pytest
+
+from ordertide.sources.store import MissingTable, TableStore
 
 
 def test_replace_from_itself_and_append_by_name(spark):
@@ -42,30 +44,35 @@ def test_partitioned_tables_keep_columns_and_types(spark):
     assert got.dtypes == [("s", "string"), ("y", "bigint"), ("v", "double")]
     assert sorted(tuple(r) for r in got.collect()) == [("a", 2023, 1.5), ("b", None, 2.5), ("c", 2024, 3.5), ("d", 2023, 4.5)]
     plan = got.filter("y = 2024")._jdf.queryExecution().executedPlan().toString()
-    import re
-
     assert re.search(r"PartitionFilters: \[[^\]]*y#", plan)
 
 
-def test_merged_appends_read_the_same(spark):
-    store = TableStore.fresh(spark, "test-merge")
-    for i in range(4):
-        store.append(spark.createDataFrame([(i, 2020 + i % 2)], "n int, y int"), "t")
-    before = store.read("t")
-    store.merge_segments("t", over=4)
-    assert len(store.segments("t")) == 4
-    store.merge_segments("t")
-    assert len(store.segments("t")) == 1
-    assert sorted(r.n for r in store.read("t").collect()) == sorted(r.n for r in before.collect()) == [0, 1, 2, 3]
+def test_appends_from_another_session_are_seen(spark):
+    store = TableStore.fresh(spark, "test-sessions")
+    store.replace(spark.createDataFrame([(1,)], "n int"), "t")
+    assert store.read("t").count() == 1
+    other = TableStore(spark.newSession(), store.database)
+    for n in (2, 3):
+        other.append(other.spark.createDataFrame([(n,)], "n int"), "t")
+        assert store.count("t") == n
 
 
-def test_only_own_generations_expire(spark):
+def test_only_own_versions_expire(spark):
     first = TableStore.fresh(spark, "test-expire")
     rows = lambda n: spark.createDataFrame([(n,)], "n int")
     first.replace(rows(0), "t")
     earlier = first.read("t")
-    second = TableStore(spark, first.root)
+    second = TableStore(spark, first.database)
     for n in range(1, 5):
         second.replace(rows(n), "t", keep=2)
     assert earlier.first().n == 0 and second.read("t").first().n == 4
-    assert [n for n, _ in second._children(second.table_path("t"), re.compile(r"^g(\d{8})$"))] == [1, 4, 5]
+    tables = [t.name for t in spark.catalog.listTables(first.database) if t.tableType == "MANAGED"]
+    assert len(tables) == 3
+
+
+def test_odd_column_names_and_missing_tables(spark):
+    store = TableStore.fresh(spark, "test-names")
+    store.replace(spark.createDataFrame([(1, "é")], "`a b` int, `c.d` string"), "t")
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, "é")]
+    with pytest.raises(MissingTable):
+        store.read("nothing")
