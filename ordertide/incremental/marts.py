@@ -1,4 +1,4 @@
-"""Marts kept up to date without a full rebuild.
+"""Models kept up to date without a full rebuild.
 
 A delivery touches some orders, products, sellers and customers.  Only their
 rows are computed again, from the staged rows that belong to them, and take
@@ -9,20 +9,25 @@ and sellers of its items.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.keys import join_null_safe
+from ordertide.plans.concurrency import run_all
 from ordertide.plans.layers import Layers
 from ordertide.plans.models import MODEL_PARTITIONING, product_months, ranked_products
 from ordertide.schemas import STAGING_TABLES
-from ordertide.sources.store import TableStore
-
-#: Each mart and the key of the rows that are redone together.
-MARTS = {
+from ordertide.sources.store import Built, TableStore
+
+#: Each model and the key of the rows that are redone together.
+MODELS = {
+    "int_customers_geo": "customer_id",
+    "int_orders_enriched": "order_id",
+    "int_order_items_enriched": "order_id",
+    "int_payments_reviews": "order_id",
     "fact_order_items": "order_id",
     "mart_orders": "order_id",
     "mart_customer": "customer_id",
@@ -65,20 +70,15 @@ def _keys(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts).distinct()
 
 
-def _touched_keys(store: TableStore, old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each key of MARTS the values to redo, written to ``store``."""
-
-    def kept(keys: DataFrame) -> DataFrame:
-        name = f"touched_{keys.columns[0]}"
-        store.replace(keys, name)
-        return store.read(name)
+def _touched_keys(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], kept: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """For each key of MODELS the values to redo; ``kept`` writes a table."""
 
     both = lambda table, *columns: old[table].select(*columns).union(new[table].select(*columns)).distinct()
     of = lambda rows, keys: join_null_safe(rows, keys, keys.columns, "left_semi")
     items = both("stg_order_items", "order_id", "product_id", "seller_id")
     products, sellers = (touched(old[t], new[t], k) for t, k in (("stg_products", "product_id"), ("stg_sellers", "seller_id")))
     orders = [touched(old[t], new[t], "order_id") for t in ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")]
-    orders = kept(_keys(*orders, of(items, products).select("order_id"), of(items, sellers).select("order_id")))
+    orders = kept(_keys(*orders, of(items, products).select("order_id"), of(items, sellers).select("order_id")), "touched")
     sold = of(items, orders)
     places = touched(old["stg_geolocation"], new["stg_geolocation"], "geolocation_zip_code_prefix").toDF("customer_zip_code_prefix")
     people = both("stg_customers", "customer_id", "customer_zip_code_prefix")
@@ -89,9 +89,9 @@ def _touched_keys(store: TableStore, old: Mapping[str, DataFrame], new: Mapping[
     )
     return {
         "order_id": orders,
-        "product_id": kept(_keys(sold.select("product_id"), products)),
-        "seller_id": kept(_keys(sold.select("seller_id"), sellers)),
-        "customer_id": kept(customers),
+        "product_id": kept(_keys(sold.select("product_id"), products), "touched"),
+        "seller_id": kept(_keys(sold.select("seller_id"), sellers), "touched"),
+        "customer_id": kept(customers, "touched"),
     }
 
 
@@ -115,38 +115,51 @@ def _rows_for(staged: Mapping[str, DataFrame], keys: DataFrame) -> Layers:
     return layers
 
 
-def update_marts(store: TableStore, delivery: Mapping[str, DataFrame]) -> DataFrame:
-    """Bring the fact and the marts in ``store`` from its staged tables to those
-    in ``delivery`` (by name; tables not in it are unchanged), which then take
-    their place.  One row per mart on the rows that went and came.
+def update_models(store: TableStore, delivery: Mapping[str, DataFrame]) -> DataFrame:
+    """Bring the models in ``store`` from its staged tables to those in
+    ``delivery`` (by name; tables not in it are unchanged), which then take
+    their place.  One row per model on the rows that went and came.
 
-    A mart without changes is not written.  The staged tables are replaced
+    A model without changes is not written.  The staged tables are replaced
     last, so an update that was interrupted can be run again, and one that was
     not finds nothing to do.
     """
     old = {t: store.read(t) for t in STAGING_TABLES}
     new = old | delivery
-    keys = _touched_keys(store, old, new)
+    unshown: list[Built] = []
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        unshown.append(built := store.build(df, name))
+        return store.read_built(built)
+
+    keys = _touched_keys(old, new, kept)
     redone = {key: _rows_for(new, values) for key, values in keys.items()}
-    report = []
-    for name, key in MARTS.items():
-        stored, layers = store.read(name), redone[key]
-        untouched = join_null_safe(stored, keys[key], [key], "left_anti")
+
+    def update(name: str) -> tuple:
+        stored, layers, touched_keys = store.read(name), redone[MODELS[name]], keys[MODELS[name]]
+        untouched = join_null_safe(stored, touched_keys, touched_keys.columns, "left_anti")
+        partitioning = MODEL_PARTITIONING.get(name)
         if name == "mart_product":
             months = product_months(layers.table("int_order_items_enriched"), layers.table("int_orders_enriched"))
             # A rank depends on all rows, so all are ranked again, and compared.
-            rebuilt = ranked_products(untouched.select(*months.columns).unionByName(months))
-            built = store.build(rebuilt, name, MODEL_PARTITIONING.get(name))
+            built = store.build(ranked_products(untouched.select(*months.columns).unionByName(months)), name, partitioning)
             gone, came = row_changes(stored, store.read_built(built))
         else:
-            store.replace(layers.table(name), f"redone_{name}")
-            fresh = store.read(f"redone_{name}")
-            gone, came = row_changes(join_null_safe(stored, keys[key], [key], "left_semi"), fresh)
-            built = store.build(untouched.unionByName(fresh), name, MODEL_PARTITIONING.get(name)) if gone or came else None
+            fresh = kept(layers.table(name), "redone")
+            gone, came = row_changes(join_null_safe(stored, touched_keys, touched_keys.columns, "left_semi"), fresh)
+            built = store.build(untouched.unionByName(fresh), name, partitioning) if gone or came else None
         before = stored.count()
         if gone or came:
             store.publish(built, name)
-        report.append((name, before, gone, came, before - gone + came))
+        elif built:
+            unshown.append(built)
+        return name, before, gone, came, before - gone + came
+
+    report = run_all({name: (lambda name=name: update(name)) for name in MODELS})
+    for outcome in report.values():
+        if isinstance(outcome, BaseException):
+            raise outcome
     for table, df in delivery.items():
         store.replace(df, table)
-    return store.spark.createDataFrame(report, CHANGES)
+    store.discard(*unshown)
+    return store.spark.createDataFrame(list(report.values()), CHANGES)

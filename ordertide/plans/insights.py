@@ -37,7 +37,8 @@ LINKS = (
 )
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh store and read back."""
     store = TableStore.fresh(df.sparkSession, name)
     store.replace(df, name)
     return store.read(name)
@@ -75,14 +76,14 @@ def order_payment_gaps_of(items: DataFrame, payments: DataFrame) -> DataFrame:
     return due.join(paid, "order_id", "full").select("order_id", "due", "paid", gap.alias("gap"), status.alias("status"))
 
 
-def _first_versions(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+def first_versions(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     """The rows that loading ``table`` by key keeps: the first of each key."""
     raw = read_extract(spark, raw_dir, DEFAULT_MANIFEST[table], position=True)
     return dedupe_by_key(clean_for_load(raw, table), DEFAULT_STRATEGIES[table].columns)
 
 
 def order_payment_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return order_payment_gaps_of(*(_first_versions(spark, raw_dir, t) for t in ("stg_order_items", "stg_order_payments")))
+    return order_payment_gaps_of(*(first_versions(spark, raw_dir, t) for t in ("stg_order_items", "stg_order_payments")))
 
 
 # -- baskets ------------------------------------------------------------------
@@ -91,7 +92,7 @@ def order_payment_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 def products_bought_together_of(items: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with confidence and lift.  How
     often, how dear or in how many rows an order lists a product is no matter."""
-    baskets = _stored(items.select("order_id", "product_id").dropna().distinct(), "baskets")
+    baskets = stored(items.select("order_id", "product_id").dropna().distinct(), "baskets")
     n = baskets.agg(F.count_distinct("order_id")).first()[0]
     sizes = baskets.groupBy("product_id").agg(F.count("*").alias("_orders"))
     a, b = (baskets.withColumnRenamed("product_id", f"product_{x}") for x in "ab")
@@ -122,7 +123,7 @@ def customer_rfm_scores_of(persons: DataFrame) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and for how much each
     person bought: the share of persons who do worse, so equals score alike."""
     known = persons.filter("customer_unique_id IS NOT NULL AND last_purchase IS NOT NULL")
-    known = _stored(known.select("customer_unique_id", "last_purchase", F.col("orders").alias("frequency"), F.col("revenue").alias("monetary")), "persons")
+    known = stored(known.select("customer_unique_id", "last_purchase", F.col("orders").alias("frequency"), F.col("revenue").alias("monetary")), "persons")
     n, latest = known.agg(F.count("*"), F.max("last_purchase")).first()
     days = F.datediff(F.lit(latest).cast("date"), F.col("last_purchase").cast("date")).cast("bigint")
     out = known.select("customer_unique_id", days.alias("recency_days"), "frequency", "monetary")
@@ -176,7 +177,7 @@ def staged_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- places -------------------------------------------------------------------
 
 
-def _city_name(name: Column) -> Column:
+def city_name(name: Column) -> Column:
     """``spelling``: the name in lower case with single blanks; ``folded``: the
     same without accents."""
 
@@ -204,7 +205,7 @@ def zip_prefix_places_of(geolocation: DataFrame) -> DataFrame:
     places = rows.groupBy(*key).agg(F.count("*").alias("points"))
     # Names are folded once for each prefix and spelling, not for each row.
     names = rows.filter("geolocation_city IS NOT NULL").groupBy(*key, "geolocation_city").agg(F.count("*").alias("n"))
-    names = _stored(names.select(*key, "n", _city_name(F.col("geolocation_city")).alias("_name")).select(*key, "n", "_name.*").filter("folded <> ''"), "cities")
+    names = stored(names.select(*key, "n", city_name(F.col("geolocation_city")).alias("_name")).select(*key, "n", "_name.*").filter("folded <> ''"), "cities")
     folded = _most_frequent(names, key, "folded").withColumnRenamed("_values", "cities")
     spelled = _most_frequent(names.join(folded, [*key, "folded"]), key, "spelling").select(*key, F.col("spelling").alias("city"))
     state = F.upper(F.trim("geolocation_state"))
@@ -216,7 +217,7 @@ def zip_prefix_places_of(geolocation: DataFrame) -> DataFrame:
 
 
 def zip_prefix_places(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return zip_prefix_places_of(_stored(Layers(spark, raw_dir).table("stg_geolocation"), "geolocation"))
+    return zip_prefix_places_of(stored(Layers(spark, raw_dir).table("stg_geolocation"), "geolocation"))
 
 
 # -- complaints ---------------------------------------------------------------
@@ -238,7 +239,7 @@ def complaint_terms_of(reviews: DataFrame) -> DataFrame:
     scored = reviews.filter("review_score IS NOT NULL").distinct()
     words = lambda c: F.regexp_extract_all(_composed(F.col(c)), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
     terms = F.array_distinct(F.concat(words("review_comment_title"), words("review_comment_message")))
-    held = _stored(scored.select((F.col("review_score") < 3).alias("negative"), terms.alias("terms")).filter(F.size("terms") > 0), "terms")
+    held = stored(scored.select((F.col("review_score") < 3).alias("negative"), terms.alias("terms")).filter(F.size("terms") > 0), "terms")
     overall = held.agg(F.avg(F.col("negative").cast("int"))).first()[0]
     per_term = held.select("negative", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("reviews"), F.count_if("negative").alias("negative_reviews"))
     share = F.col("negative_reviews") / F.col("reviews")

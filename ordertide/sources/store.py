@@ -109,11 +109,20 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(_quoted(self.database, rows))
+        self._own.setdefault(name, []).append(rows)
         return Built(rows, df.columns, int(written.get["rows"]))
 
     def read_built(self, built: Built) -> DataFrame:
         return self.spark.table(_quoted(self.database, built.rows_in)).select(*map(_quoted, built.columns))
 
+    def discard(self, *built: Built) -> None:
+        """Drop rows that were built but not published."""
+        for b in built:
+            self.spark.sql(f"DROP TABLE {_quoted(self.database, b.rows_in)}")
+            for own in self._own.values():
+                if b.rows_in in own:
+                    own.remove(b.rows_in)
+
     def publish(self, built: Built, name: str) -> None:
         # Folders of a partitioned table put their columns last; the view keeps the order.
         self.spark.sql(
@@ -128,12 +137,25 @@ class TableStore:
         last so many versions that this object wrote stay."""
         built = self.build(df, name, partition_by)
         self.publish(built, name)
-        own = self._own.setdefault(name, [])
-        own.append(built.rows_in)
-        while keep and len(own) > keep:
-            self.spark.sql(f"DROP TABLE {_quoted(self.database, own.pop(0))}")
+        if keep:
+            self.forget_earlier(name, keep)
         return built.count
 
+    def earlier(self, name: str) -> list[str]:
+        """Tables of the database that hold earlier rows of table ``name``."""
+        now, start = self._rows_of(name), f"{name}__".lower()
+        return [t.name for t in self.spark.catalog.listTables(_quoted(self.database)) if t.name.lower().startswith(start) and t.name.lower() != now.lower()]
+
+    def forget_earlier(self, name: str, keep: int = 1) -> None:
+        """Drop the versions of the table that this object wrote, but for the
+        one that the table shows and the last ``keep`` - 1 others."""
+        shown = self._rows_of(name)
+        own = [rows for rows in self._own.get(name, []) if rows != shown]
+        gone = own[: max(len(own) - keep + 1, 0)]
+        for rows in gone:
+            self.spark.sql(f"DROP TABLE {_quoted(self.database, rows)}")
+        self._own[name] = [rows for rows in self._own.get(name, []) if rows not in gone]
+
     def append(self, df: DataFrame, name: str) -> int:
         """Append ``df`` by column name, cast to the table's types; creates
         the table if it does not exist.  Returns the rows appended.  Appends

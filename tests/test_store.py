@@ -76,3 +76,12 @@ def test_odd_column_names_and_missing_tables(spark):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "é")]
     with pytest.raises(MissingTable):
         store.read("nothing")
+
+
+def test_a_version_that_was_never_shown_expires_before_the_shown_one(spark):
+    store = TableStore.fresh(spark, "test-unpublished")
+    store.replace(spark.createDataFrame([(1,)], "n int"), "t")
+    store.build(spark.createDataFrame([(2,)], "n int"), "t")
+    assert len(store.earlier("t")) == 1
+    store.forget_earlier("t")
+    assert store.read("t").first().n == 1 and store.earlier("t") == []
