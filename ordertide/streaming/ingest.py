@@ -80,7 +80,7 @@ def clean_rows_staging(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     )
 
 
-def _start(writer, trigger_once: bool) -> StreamingQuery:
+def start(writer, trigger_once: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
@@ -101,7 +101,7 @@ def ingest_reviews(
         started.append(batch_id)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def ingest_first_per_key(
@@ -133,7 +133,7 @@ def ingest_first_per_key(
             batch_rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def order_months(orders: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def seller_month_gmv(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
 
 
 def order_status_counts(
@@ -203,4 +203,4 @@ def order_status_counts(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, trigger_once)
+    return start(writer, trigger_once)
