@@ -5,8 +5,10 @@ Values in a credential context (``password = ...``) are then priced by the
 guesses an attacker needs: the cheapest way to build the value from common
 words, dates, repeats, keyboard walks and single characters, found by dynamic
 programming.  Only costly values are reported, so ``password = changeme`` is
-told from a generated one.  Common words are those of the texts themselves,
-ranked by how many documents have them, and a list of words liked in passwords.
+told from a generated one.  Words are those of the texts themselves, ranked by
+how many documents have them, and a list of words liked in passwords.  A corpus
+has many words and few such values, so the parts of the values are looked up
+among the words with a join.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.rows import slices
+from ordertide.llm.rows import KEY, keyed, slices, written
 
 KINDS = ("assign", "access", "hex", "guess")
 VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -44,8 +46,8 @@ WORDS = (
 ).split()
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _RANK = {w: math.log10(i + 2) for i, w in enumerate(WORDS)}
-#: Words of a corpus have up to LONGEST letters and stand in LEAST documents; tasks have the KNOWN most common ones at hand.
-LONGEST, LEAST, KNOWN = 32, 3, 1 << 18
+#: Letters of a word, at least and at most.
+SHORTEST, LONGEST = 3, 32
 _TOKEN = re.compile(rb"[0-9a-z_\x80-\xff]{3,}")
 _LEET = str.maketrans("013457@$", "oieastas")
 _NEXT = {(a, b) for row in KEYBOARD for a, b in [*zip(row, row[1:], strict=False), *zip(row[1:], row, strict=False)]}
@@ -92,8 +94,9 @@ def guess_cost(value: str, words: dict[str, float] = _RANK) -> float:
     return best[-1]
 
 
-def spans_of(text: str, low: bytes, limit: float, words: dict[str, float] = _RANK) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all secrets, sorted; positions are code points."""
+def spans_of(text: str, low: bytes) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
+    """(start, kind, end) of the plain patterns, and the spans of values to be
+    priced; positions are code points."""
     found, priced = [], []
     if any(h in low for h in ASSIGN_HINTS):
         for m in ASSIGN.finditer(text):
@@ -105,8 +108,7 @@ def spans_of(text: str, low: bytes, limit: float, words: dict[str, float] = _RAN
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(h in low for h in CONTEXT_HINTS):
         priced += [m.span(1) for m in CONTEXT.finditer(text)]
-    found += [(a, 3, b) for a, b in set(priced) if b - a >= 6 and guess_cost(text[a:b], words) >= limit]
-    return sorted(found)
+    return found, sorted({(a, b) for a, b in priced if b - a >= 6})
 
 
 _IS_HEX = np.zeros(256, bool)
@@ -144,35 +146,75 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([w.decode() for w in words], pa.string()), pa.array([counts[w] for w in words], pa.int64())], ["word", "n"])
 
 
-def word_ranks(texts: DataFrame) -> dict[str, float]:
-    """Logarithm of the rank of common words of ``texts`` (a binary column
-    ``text``) and of those in WORDS."""
-    counts = texts.mapInArrow(_counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.filter(F.col("n") >= LEAST).orderBy(F.desc("n"), "word").limit(KNOWN).collect()
-    ranks = {r["word"]: math.log10(i + 2) for i, r in enumerate(top)}
-    return ranks | {w: min(cost, ranks.get(w, cost)) for w, cost in _RANK.items()}
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each value with the parts of it that might be words."""
+    for batch in batches:
+        for value in batch.column("value").to_pylist():
+            low = value.lower()
+            parts = {t[i:j] for t in {low, low.translate(_LEET)} for i in range(len(t)) for j in range(i + SHORTEST, min(i + LONGEST, len(t)) + 1)}
+            parts = [x for x in parts if x.isalpha()]
+            yield pa.record_batch([pa.array([value] * len(parts), pa.string()), pa.array(parts, pa.string())], ["value", "word"])
+
+
+def _hard(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Values that withstand ``10 ** limit`` guesses, given their words' ranks."""
+    for batch in batches:
+        hard = []
+        for value, words in zip(batch.column("value").to_pylist(), batch.column("words").to_pylist(), strict=True):
+            ranks = {w["word"]: math.log10(w["rank"] + 1) for w in words or ()}
+            hard.append(guess_cost(value, _RANK | {w: min(cost, _RANK.get(w, cost)) for w, cost in ranks.items()}) >= limit)
+        yield batch.select(["value"]).filter(pa.array(hard, pa.bool_()))
+
+
+def hard_values(values: DataFrame, texts: DataFrame, limit: float) -> DataFrame:
+    """The rows of ``values`` (distinct, column ``value``) that are hard to guess
+    for one who knows all words of ``texts`` (a binary column ``text``)."""
+    counts = written(texts.mapInArrow(_counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "plain-words")
+    held = written(values.mapInArrow(_parts, "value string, word string").join(counts, "word"), "value-words")
+    # One row for each number of documents that some word has, so few that one task ranks them.
+    ranks = counts.groupBy("n").agg(F.count("*").alias("words"))
+    ranks = ranks.select("n", (F.sum("words").over(Window.orderBy(F.desc("n"))) - F.col("words") + 1).alias("rank"))
+    words = held.join(ranks, "n").groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("words"))
+    return values.join(words, "value", "left").mapInArrow(functools.partial(_hard, limit), "value string")
+
+
+_SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
+_VALUE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
 
 
-def _scan(limit: float, words: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
-            spans = []
+            spans, values = [], []
             for raw, maybe_hex in zip(texts, _with_hex(texts), strict=True):
                 raw = raw.as_py()
                 low = raw.lower()
-                hinted = maybe_hex or b"akia" in low or any(h in low for h in ASSIGN_HINTS + CONTEXT_HINTS)
-                spans.append([{"start": a, "kind": KINDS[k], "end": b} for a, k, b in spans_of(raw.decode(), low, limit, words)] if hinted else [])
-            columns = {n: part.column(n) for n in part.schema.names if n != "text"}
-            columns["__secrets"] = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])))
-            yield pa.record_batch(list(columns.values()), list(columns))
+                found, priced, text = [], [], ""
+                if maybe_hex or b"akia" in low or any(h in low for h in ASSIGN_HINTS + CONTEXT_HINTS):
+                    text = raw.decode()
+                    found, priced = spans_of(text, low)
+                spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
+                values.append([{"start": a, "end": b, "value": text[a:b]} for a, b in priced])
+            columns = [*(part.column(c) for c in (*KEY, "id")), pa.array(spans, pa.list_(_SPAN)), pa.array(values, pa.list_(_VALUE))]
+            yield pa.record_batch(columns, [*KEY, "id", "spans", "values"])
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", limit: float = 10.0) -> DataFrame:
     """Ids of ``docs`` (``text``) with ``secrets``: an array of start, kind and
     end (exclusive), by start and then kind as in KINDS.  Values that withstand
-    ``10 ** limit`` guesses have kind ``guess``.  Null and empty texts have none.
+    ``10 ** limit`` guesses have kind ``guess``.  Null and empty texts have none,
+    repeated rows have the same, and an empty table gives no rows.
     """
-    source = docs.select(F.col(id_column).alias("__id"), F.col("text").cast("binary").alias("text"))
-    kind = source.schema["__id"].dataType.simpleString()
-    out = source.mapInArrow(functools.partial(_scan, limit, word_ranks(source.select("text"))), f"__id {kind}, __secrets array<struct<start:bigint,kind:string,end:bigint>>")
-    return out.select(F.col("__id").alias(id_column), F.col("__secrets").alias("secrets"))
+    source = keyed(docs, id_column).select(*KEY, F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    schema = f"{KEY[0]} bigint, {KEY[1]} int, id {kind}, spans array<struct<start:bigint,kind:int,end:bigint>>, values array<struct<start:bigint,end:bigint,value:string>>"
+    found = written(source.mapInArrow(_scan, schema), "secrets")
+    values = found.filter(F.size("values") > 0).select(*KEY, F.explode("values").alias("v")).select(*KEY, "v.*")
+    hard = written(hard_values(values.select("value").distinct(), source.select("text"), limit), "hard-values")
+    guess = F.struct("start", F.lit(KINDS.index("guess")).alias("kind"), "end")
+    # Rows equal in id and text share their key and their spans.
+    guesses = values.join(hard, "value").groupBy(*KEY).agg(F.collect_set(guess).alias("guesses"))
+    every = F.array_sort(F.concat("spans", F.coalesce("guesses", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))))
+    names = F.array(*map(F.lit, KINDS))
+    secrets = F.transform(every, lambda s: F.struct(s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end")))
+    return found.join(guesses, KEY, "left").select(F.col("id").alias(id_column), secrets.alias("secrets"))
