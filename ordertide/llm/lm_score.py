@@ -5,8 +5,8 @@ the logarithms of these probabilities, added up, score a text.  The network
 tells the frequent words apart, thousands in a large corpus, and has shared
 classes for the others; a word's share of its class comes from counts of all
 words of the corpus, so every word has a probability of its own.  Each task trains the network on
-masked words of its part of the corpus, all from the same start, and Spark
-averages the results.
+every word of its part of the corpus, masked in its turn, all from the same start,
+and Spark averages the results.
 
 Tasks have the counts of common words at hand.  Rarer ones, which are most of
 a large corpus's vocabulary but few of its words, are joined.
@@ -32,8 +32,6 @@ FREQUENT, SHARED = 96, 32
 #: Places of the words that a word is predicted from, relative to it.
 CONTEXT = (-2, -1, 1, 2)
 HIDDEN = 16
-#: One word in MASKED is a target in training; scoring takes them all.
-MASKED = 4
 STEP = 8192
 #: Keeps steps finite where there was no gradient yet.
 DAMPING = 1e-6
@@ -181,7 +179,7 @@ def count_words(texts: DataFrame, common: int = COMMON) -> tuple[Vocabulary, Dat
 
 
 def train(network: Network, line: np.ndarray, places: np.ndarray, memory: list[np.ndarray], rate: float = 0.1) -> None:
-    """One pass over masked words at ``places`` of ``line``, in place; each
+    """One pass over the words at ``places`` of ``line``, in place; each
     weight's steps shrink with the gradients it has had (``memory``)."""
     # A small corpus takes as many steps as a larger one, with fewer words in each.
     step = min(STEP, max(256, len(places) // 64))
@@ -218,9 +216,8 @@ def _trained(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for _, texts in slices(batch):
             line, places, _ = _tokens(texts, vocabulary.frequent)
-            masked = rng.permutation(places[rng.integers(0, MASKED, len(places)) == 0])
-            train(network, line, masked, memory)
-            seen += len(masked)
+            train(network, line, rng.permutation(places), memory)
+            seen += len(places)
     if seen:
         flat = network.flat()
         parts = [flat[i : i + PART] for i in range(0, len(flat), PART)]
