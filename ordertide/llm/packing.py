@@ -79,14 +79,16 @@ class Encoder:
     vocabulary of a byte-level BPE ``tokenizer.json``.
 
     A blank after a non-blank always begins a new token, so the parts between
-    such blanks are encoded once and remembered.  Names of special tokens are
-    ordinary text.
+    such blanks are encoded once and remembered.  Where a text names an added
+    token, such as the end of a text, it has that token's id.
     """
 
     REMEMBERED = 400_000
 
     def __init__(self, vocabulary: str):
         tokens = json.loads(vocabulary)
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in tokens["added_tokens"]}
+        self.names = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         special = {t["id"] for t in tokens["added_tokens"]}
         # Byte-level vocabularies write printable bytes as they are and the others, in order, from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -100,6 +102,11 @@ class Encoder:
         return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self.names and any(name in text for name in self.added):
+            return b"".join(self.added.get(part) or self._encode(part) for part in self.names.split(text) if part)
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
         if re.search(r"\s ", text):
             first, *parts = re.split(r"(?<=\S) ", text)
         else:

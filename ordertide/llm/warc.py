@@ -124,7 +124,9 @@ class WarcReader(DataSourceReader):
                 yield record
             file.seek(end)
 
-    def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # there are no files
+            return
         fs, _ = pyarrow.fs.FileSystem.from_uri(self.path)
         schema = pa.schema([(c.split()[0], {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}[c.split()[1]]) for c in SCHEMA.split(", ")])
         rows, size = [], 0
