@@ -1,5 +1,5 @@
-"""Documents whose sets of word n-grams are similar, exactly, and the groups
-that these links form.
+"""Documents whose sets of word n-grams are similar, and the groups that these
+links form.
 
 A document's n-grams are hashed into groups; the counts of the groups are a
 point, and the coordinate-wise minima of two points, added up, are no less
@@ -9,7 +9,12 @@ reach the similarity, and their sets are then compared.
 One tree over all documents would prune nothing: two long texts of a language
 have nearly the same counts.  Documents therefore first meet by min-hash
 bands, which similar pairs miss with a probability under MISS, and each bucket
-has trees of a bounded size.  Equal sets are one point.
+has trees of a bounded size.  Every link that is found is exact.  Equal sets are
+one point.
+
+A bucket may hold very many near copies.  They are first linked within blocks,
+dealt twice in different ways, which joins them to one group; after that only
+sets of different groups are compared.
 """
 
 from __future__ import annotations
@@ -217,22 +222,38 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     sets = written(features.filter("size > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("size", "bands", "point")), F.min(F.struct(*KEY)).alias("row")), "sets")
 
     by_band = sets.select("set", F.explode("bands").alias("band"))
-    shared = by_band.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    # A large bucket is cut into blocks, and each two blocks are compared in a group of their own.
-    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    met = by_band.join(shared, "band").select("set", "band", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("__other"))
-    met = written(met.select("set", "band", "side", F.least("side", "__other").alias("low"), F.greatest("side", "__other").alias("high")), "buckets")
-
-    def candidates(labels: DataFrame | None) -> DataFrame:
-        """Pairs of sets that may be similar; with ``labels``, all of those
-        between two components, and else enough to join tight groups."""
-        points = met.join(sets.select("set", "size", "bands", "point"), "set")
-        if labels is None:
-            points = points.withColumn("label", F.col("set"))
-        else:
-            points = points.join(labels.select(F.col("a").alias("set"), "b"), "set", "left").withColumn("label", F.coalesce("b", "set")).drop("b")
-        groups = points.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-        return groups.mapInArrow(functools.partial(_search, percent, labels is None), "a bigint, b bigint").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    crowds = written(by_band.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "bands")
+    met = written(by_band.join(crowds, "band"), "buckets").withColumn("label", F.col("set"))
+    labelled = lambda rows, labels: rows.drop("label").join(labels.toDF("set", "label"), "set", "left").withColumn("label", F.coalesce("label", "set"))
+    block = lambda seed, n: F.pmod(F.xxhash64("set", F.lit(seed)), F.greatest(F.ceil(n / BLOCK), F.lit(1)))
+    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1))
+
+    def one_block_each(rows: DataFrame, seed: int) -> DataFrame:
+        own = block(seed, F.col("n"))
+        return rows.select("set", "band", "label", own.alias("side"), own.alias("low"), own.alias("high"))
+
+    def all_blocks(rows: DataFrame) -> DataFrame:
+        """Groups in which each two sets of a bucket meet, but for two of the
+        component that holds most of a large bucket."""
+        sizes = rows.filter(F.col("n") > BLOCK).groupBy("band", "label").agg(F.count("*").alias("size"))
+        main = written(sizes.groupBy("band").agg(F.max(F.struct("size", "label")).alias("main")), "main-groups")
+        rows = rows.join(main, "band", "left")
+        in_main, size = F.coalesce(F.col("label") == F.col("main.label"), F.lit(False)), F.coalesce("main.size", F.lit(0))
+        mains, others = F.ceil(size / BLOCK), F.ceil((F.col("n") - size) / BLOCK)
+        rows = rows.select("set", "band", "label", in_main.alias("in_main"), mains.alias("mains"), others.alias("others"), F.when(in_main, block(2, size)).otherwise(block(2, F.col("n") - size)).alias("own"))
+        group = lambda low, high: F.struct(low.cast("bigint").alias("low"), high.cast("bigint").alias("high"))
+        with_main = F.transform(upto(F.col("others")), lambda i: group(-1 - F.col("own"), i))
+        with_rest = F.transform(upto(F.col("others")), lambda i: group(F.least("own", i), F.greatest("own", i)))
+        with_rest = F.concat(with_rest, F.coalesce(F.transform(upto(F.col("mains")), lambda i: group(-1 - i, F.col("own"))), F.array().cast("array<struct<low:bigint,high:bigint>>")))
+        side = F.when(F.col("in_main"), F.lit(-1)).otherwise(F.col("own"))
+        return rows.select("set", "band", "label", side.alias("side"), F.explode(F.when(F.col("in_main"), with_main).otherwise(with_rest)).alias("g")).select("set", "band", "label", "side", "g.*")
+
+    def candidates(groups: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs of sets that may be similar: all of those between two
+        components or, with ``nearest``, enough to join tight groups."""
+        points = groups.join(sets.select("set", "size", "bands", "point"), "set")
+        points = points.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+        return points.mapInArrow(functools.partial(_search, percent, nearest), "a bigint, b bigint").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
@@ -244,9 +265,13 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return written(both.mapInArrow(functools.partial(_verified, k, percent), "a bigint, b bigint"), "similar")
 
-    first = written(candidates(None), "pairs")
-    near = verified(first)
-    others = written(candidates(components(near)).join(first, ["a", "b"], "left_anti"), "pairs")
+    pairs = written(candidates(one_block_each(met, 0), True), "pairs")
+    near = verified(pairs)
+    if crowds.filter(F.col("n") > BLOCK).count():
+        crowded = labelled(met.filter(F.col("n") > BLOCK), components(near))
+        more = written(candidates(one_block_each(crowded, 1), True).join(pairs, ["a", "b"], "left_anti"), "pairs")
+        pairs, near = pairs.union(more), near.union(verified(more))
+    others = written(candidates(all_blocks(labelled(met, components(near))), False).join(pairs, ["a", "b"], "left_anti"), "pairs")
     found = components(near.union(verified(others)))
     members = features.select(*KEY, "id", "size", "set").join(found.toDF("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     members = written(members.select(*KEY, "id", "size", "root"), "members")

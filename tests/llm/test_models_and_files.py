@@ -68,7 +68,6 @@ def test_scores_of_no_documents(no_docs):
 
 def test_token_ids_equal_the_tokenizers_own():
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     with open(TOKENIZER, encoding="utf-8") as f:
         encoder = packing.Encoder(f.read())
     for text in ["", " ", "a  b", " lead", "trail ", "x \n y\n\n z", "it's 12,5 % <|endoftext|> ok", "é ü 漢字 　   z", "tab\t tab", "\n a"]:
@@ -133,3 +132,8 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path)
     assert 5 in left and not left & {1, 2, 3, None, 6, 7, 8} and len(left) == 13
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == left
+
+
+def test_an_empty_archive(spark):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert warc.read_warc(spark, warc.archive(none)).count() == 0
