@@ -12,7 +12,7 @@ from ordertide.plans.layers import Layers
 from ordertide.sources.store import TableStore
 
 
-def _dated_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def dated_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders with a time, of known persons."""
     return person_orders(customers, orders).filter("customer_unique_id IS NOT NULL AND order_id IS NOT NULL AND order_time IS NOT NULL")
 
@@ -21,7 +21,7 @@ def second_purchase_curve_of(customers: DataFrame, orders: DataFrame) -> DataFra
     """The share of persons who have not bought again, by days since their
     first order (the Kaplan-Meier estimate).  Those who never did count as
     waiting until the last day of all, and no longer."""
-    days = _dated_orders(customers, orders).select("customer_unique_id", F.col("order_time").cast("date").alias("day"))
+    days = dated_orders(customers, orders).select("customer_unique_id", F.col("order_time").cast("date").alias("day"))
     per_day = stored(days.groupBy("customer_unique_id", "day").agg(F.count("*").alias("orders")), "order_days")
     last = per_day.agg(F.max("day")).first()[0]
     first = per_day.groupBy("customer_unique_id").agg(F.min(F.struct("day", "orders")).alias("first"))
@@ -45,7 +45,7 @@ def second_purchase_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
 def buying_sessions_of(customers: DataFrame, orders: DataFrame, gap: str = "30 days") -> DataFrame:
     """Runs of orders of one person, each less than ``gap`` after the one
     before: when they began and ended, and how many orders they hold."""
-    dated = _dated_orders(customers, orders)
+    dated = dated_orders(customers, orders)
     session = F.session_window("order_time", gap)
     return dated.groupBy("customer_unique_id", session).agg(F.min("order_time").alias("began_at"), F.max("order_time").alias("ended_at"), F.count("*").alias("orders")).drop("session_window")
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pandas as pd
 
 from ordertide.plans import forecasts
+from ordertide.plans.layers import Layers
 
 
 def ranked_right(late: pd.Series, risk: pd.Series) -> float:
@@ -39,3 +40,28 @@ def test_orders_at_purchase_and_without_anything_to_learn(spark):
     risks = lambda since: {r.order_id: tuple(r)[1:] for r in forecasts.late_delivery_risk_of(known, since).collect()}
     assert risks("2023-07-01") == {"A": (5, False, 2 / 3), "B": (7, None, 2 / 3)}
     assert risks("2023-01-01") == {"A": (5, False, 0.5), "B": (7, None, 0.5), "E": (3, True, 0.5)}
+
+
+def test_sales_are_foreseen_better_than_by_repeating_the_last_weeks(spark, sf01):
+    start = date(2023, 10, 2)
+    t = Layers(spark, sf01).table
+    weekly = forecasts.weekly_sales(t("stg_order_items"), t("stg_orders"), t("stg_products")).toPandas()
+    out = forecasts.sales_forecast(spark, sf01).toPandas()
+    assert set(out.category) == set(weekly[weekly.week_start < start].category)
+    assert len(out) == 8 * out.category.nunique() and not out.duplicated(["category", "week_start"]).any()
+    assert (out.forecast >= 0).all()
+    lately = weekly[(weekly.week_start < start) & (weekly.week_start >= start - timedelta(weeks=8))].groupby("category").items_sold.sum() / 8
+    repeated = out.category.map(lately).fillna(0)
+    assert (out.forecast - out.items_sold).abs().sum() <= (repeated - out.items_sold).abs().sum()
+
+
+def test_sales_follow_the_season_by_half_and_the_share_of_the_year(spark):
+    start = date(2023, 10, 2)
+    week = lambda n: start + timedelta(weeks=n)
+    # Eight weeks at 10 a year ago, then one at 40; lately 20 a week; "old" sold long ago only.
+    rows = [("a", week(n), 10) for n in range(-60, -52)] + [("a", week(-52), 40)] + [("a", week(n), 20) for n in range(-8, 0)] + [("a", week(1), 7), ("old", week(-90), 5), ("new", week(0), 3)]
+    out = forecasts.sales_forecast_of(spark.createDataFrame(rows, "category string, week_start date, items_sold bigint"), start)
+    got = {(r.category, r.week_start): (r.items_sold, round(r.forecast, 6)) for r in out.collect()}
+    assert len(got) == 16 and got["a", week(0)] == (0, 40.0) and got["a", week(1)] == (7, 20.0)
+    assert all(got["old", week(n)] == (0, 0.0) for n in range(8))
+    assert forecasts.sales_forecast_of(spark.createDataFrame([], "category string, week_start date, items_sold bigint"), start).count() == 0
