@@ -139,8 +139,9 @@ def measured(docs: DataFrame, host: str = "source", text: str = "text") -> DataF
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text", limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns as they were.  Null
-    and very short texts are rejected; an empty table stays empty."""
-    found = measured(docs, host, text)
+    and very short texts are rejected; an empty table stays empty.  The rows
+    are written with their measures, which take longer than to read them again."""
+    found = written(measured(docs, host, text), "measured")
     return judged(found, bad_hosts(found, limit)).filter("__kept").select(*docs.columns)
 
 
