@@ -2,23 +2,25 @@
 
 A document's words are hashed and projected to a few dimensions; its position
 on a Hilbert curve through that space sorts all documents, so that neighbours
-on the curve are alike.  Each partition of that order is then cut into
-sequences as one stream: documents go on in the next sequence, and only a
-partition's last sequence has padding.
+on the curve are alike.  The curve is divided into ranges with equal amounts of
+text, and each is then cut into sequences as one stream: documents go on in the
+next sequence, and only a range's last sequence has padding.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import math
 import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from ordertide.llm.rows import slices
 from ordertide.llm.words import ALPHANUMERIC, hash_words
 
 DIMENSIONS, BITS = 4, 8
+#: Cells of the curve whose text is added up, as a power of two.
+CELLS_POWER = 16
+#: Bytes of text in a range, unless that takes more than MOST_RANGES.
+RANGE_BYTES, MOST_RANGES = 16 << 20, 20_000
 LENGTH = 1024
 END_OF_DOCUMENT = 0
 #: How the tokenizer's text is divided before its merges apply.
@@ -67,11 +73,31 @@ def hilbert(points: np.ndarray) -> np.ndarray:
     return code
 
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cell(curve: np.ndarray) -> np.ndarray:
+    return curve >> (BITS * DIMENSIONS - CELLS_POWER)
+
+
+def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of text in each cell; every text counts for a few more."""
+    total = np.zeros(1 << CELLS_POWER)
+    for batch in batches:
+        for _, texts in slices(batch):
+            cells = _cell(hilbert(projected(*hash_words(texts, ALPHANUMERIC))))
+            total += np.bincount(cells, pc.binary_length(texts).to_numpy(zero_copy_only=False) + 16.0, len(total))
+    some = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(some), pa.array(total[some].astype(np.int64))], ["cell", "bytes"])
+
+
+def _placed(ends: Broadcast, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's position and range.  A cell on a border, or larger than a
+    range, deals its texts to its ranges by their hash ``tie``."""
     for batch in batches:
         for part, texts in slices(batch):
             curve = hilbert(projected(*hash_words(texts, ALPHANUMERIC)))
-            yield pa.record_batch([part.column("id"), pa.array(curve), texts], ["id", "curve", "text"])
+            low, high = ends.value[_cell(curve)], ends.value[_cell(curve) + 1]
+            share = (part.column("tie").to_numpy().view(np.uint64) >> np.uint64(11)) / 2.0**53
+            at = np.minimum((low + share * (high - low)) * ranges, ranges - 1).astype(np.int32)
+            yield pa.record_batch([part.column("id"), pa.array(curve), part.column("tie"), pa.array(at), texts], ["id", "curve", "tie", "range", "text"])
 
 
 class Encoder:
@@ -169,8 +195,13 @@ def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", length: int
         vocabulary = spark.sparkContext.broadcast(f.read())
     source = docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    order = ["curve", "id", F.xxhash64("text")]
-    placed = source.mapInArrow(_placed, f"id {kind}, curve bigint, text binary")
-    sorted_ = placed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
+    weights = np.zeros(1 << CELLS_POWER)
+    for row in source.select("text").mapInArrow(_weighed, "cell bigint, bytes bigint").groupBy("cell").agg(F.sum("bytes").alias("bytes")).collect():
+        weights[row["cell"]] = row["bytes"]
+    total = weights.sum()
+    ranges = max(min(math.ceil(total / RANGE_BYTES), MOST_RANGES), min(int(total) >> 20, spark.sparkContext.defaultParallelism), 1)
+    ends = spark.sparkContext.broadcast(np.concatenate([[0.0], np.cumsum(weights)]) / max(total, 1.0))
+    placed = source.withColumn("tie", F.xxhash64("id", "text")).mapInArrow(functools.partial(_placed, ends, ranges), f"id {kind}, curve bigint, tie bigint, range int, text binary")
+    sorted_ = placed.repartitionById(ranges, "range").sortWithinPartitions("curve", "id", "tie").select("id", "text")
     out = sorted_.mapInArrow(functools.partial(_packed, vocabulary, length, with_ids), f"id {kind}, {PIECES}" + ", ids array<int>" * with_ids)
     return out.withColumnRenamed("id", id_column)
