@@ -27,27 +27,20 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _covered(hashes: Column) -> Column:
-    """Words covered by windows whose hash occurs more than once.
+    """Words covered by windows whose hash occurs more than once."""
 
-    Hash and position are packed in one number, so that a sort of plain longs
-    brings equal windows together.
-    """
-
-    def packed(h: Column, n: Column) -> Column:
-        top = lambda x: F.shiftrightunsigned(x, 2)
-        return F.sort_array(F.transform(h, lambda x, i: top(x) - top(x) % n + i))
+    def placed(h: Column) -> Column:
+        return F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("at"))))
 
-    def repeated(s: Column, n: Column) -> Column:
-        group = lambda x: x - x % n
-        twice = lambda x, j: (group(F.get(s, j + 1)) == group(x)) | ((j > 0) & (group(F.get(s, F.greatest(j - 1, F.lit(0)))) == group(x)))
-        return F.sort_array(F.transform(F.filter(s, lambda x, j: F.coalesce(twice(x, j), F.lit(False))), lambda x: x % n))
+    def repeated(s: Column) -> Column:
+        twice = lambda x, j: (F.get(s, j + 1)["hash"] == x["hash"]) | (F.get(s, j - 1)["hash"] == x["hash"])
+        return F.sort_array(F.transform(F.filter(s, lambda x, j: F.coalesce(twice(x, j), F.lit(False))), lambda x: x["at"]))
 
     def length(p: Column) -> Column:
         steps = F.transform(p, lambda x, j: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(p, j + 1) - x, F.lit(WINDOW).cast("long"))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    size = F.size(hashes).cast("long")
-    return _let(size, lambda n: _let(packed(hashes, n), lambda s: _let(repeated(s, n), length)))
+    return _let(placed(hashes), lambda s: _let(repeated(s), length))
 
 
 def _repeat_words(words: Column) -> Column:
