@@ -112,7 +112,9 @@ def drop_shared_lines(docs: DataFrame, limit: int = 10, keep_first: bool = False
     runs = LineRuns(spark, limit)
     for b in range(batches):
         runs.add(hashed.filter(place == b).select(row.alias("id"), F.explode("lines").alias("line")))
-    found = hashed.select(*KEY, "id", F.explode("lines").alias("line")).join(runs.frequent(), "line")
+    # Written first, so that the join can split a line of very many documents.
+    frequent = written(runs.frequent(), "frequent-lines")
+    found = hashed.select(*KEY, "id", F.explode("lines").alias("line")).join(frequent, "line")
     if keep_first:
         found = found.filter(F.col(KEY[0]) != F.col("first")[KEY[0]])
     drops = found.groupBy(*KEY).agg(F.collect_set("line").alias("__drop"))
