@@ -12,7 +12,8 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Each node's neighbours (the larger ones, or else the others and itself)
     linked to the smallest of its neighbourhood instead."""
     both = edges.union(edges.select("b", "a")) if large else edges
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # Written first, so that the join can split a node with very many links.
+    least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
     if large:
         return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a > b").distinct()
     moved = both.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -275,7 +275,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     found = components(near.union(verified(others)))
     members = features.select(*KEY, "id", "size", "set").join(found.toDF("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     members = written(members.select(*KEY, "id", "size", "root"), "members")
-    names = members.filter("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component"))
+    # Written first, so that the join can split a very large group.
+    names = written(members.filter("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component")), "names")
     return members.join(names, "root", "left").select(*KEY, F.col("id").alias(id_column), "size", F.coalesce("component", "id").alias("component"), "root")
 
 
