@@ -140,10 +140,9 @@ class Encoder:
         known = self.known
         if len(known) > self.REMEMBERED:
             known.clear()
-        for p in parts:
-            if p not in known:
-                known[p] = self._ids(" " + p)
-        return self._ids(first) + b"".join([known[p] for p in parts])
+        for p in set(parts).difference(known):
+            known[p] = self._ids(" " + p)
+        return self._ids(first) + b"".join(map(known.__getitem__, parts))
 
 
 @functools.cache
