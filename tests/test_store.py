@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from ordertide.plans.staging import store_staged
 from ordertide.sources.store import MissingTable, TableStore
 
 
@@ -85,3 +86,21 @@ def test_a_version_that_was_never_shown_expires_before_the_shown_one(spark):
     assert len(store.earlier("t")) == 1
     store.forget_earlier("t")
     assert store.read("t").first().n == 1 and store.earlier("t") == []
+
+
+def test_rows_of_one_order_meet_without_a_shuffle(spark):
+    store = TableStore.fresh(spark, "buckets")
+    keys = [" a1 ", " a1 ", "A1", None, None, "", "b2", "c3"]
+    for name, column in (("stg_orders", "order_status"), ("stg_order_items", "product_id")):
+        raw = spark.createDataFrame([(k, "X") for k in keys], f"order_id string, {column} string")
+        assert store_staged(store, raw, name) == 6
+        assert sorted(r.order_id or "" for r in store.read(name).collect()) == ["", "", "A1", "A1", "B2", "C3"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = store.read("stg_orders").join(store.read("stg_order_items"), "order_id").groupBy("order_id").count()
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert {r.order_id: r["count"] for r in joined.collect()} == {"A1": 4, "B2": 1, "C3": 1}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    files = store.read("stg_orders").inputFiles()
+    assert len(files) == len({f.rsplit("_", 1)[1] for f in files})  # one for each bucket
