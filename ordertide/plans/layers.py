@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.plans.models import MODEL_FUNCTIONS, MODEL_INPUTS, MODEL_PARTITIONING
-from ordertide.plans.staging import staged_from_raw
-from ordertide.schemas import STAGING_TABLES
+from ordertide.plans.models import MODEL_FUNCTIONS, MODEL_INPUTS, MODEL_PARTITIONING, build_model
+from ordertide.plans.staging import staged_from_raw, store_staged
+from ordertide.schemas import DEFAULT_MANIFEST, STAGING_TABLES
+from ordertide.sources.extracts import read_extract
 from ordertide.sources.store import TableStore
 
 
@@ -36,14 +37,17 @@ class Layers:
             return self._tables[name]
         if self.store is not None and self.store.exists(name) and not self.persist:
             df = self.store.read(name)
+        elif name in STAGING_TABLES and self.persist:
+            store_staged(self.store, read_extract(self.spark, self.raw_dir, DEFAULT_MANIFEST[name]), name)
+            df = self.store.read(name)
         elif name in STAGING_TABLES:
             df = staged_from_raw(self.spark, self.raw_dir, name)
         elif name in MODEL_FUNCTIONS:
             df = MODEL_FUNCTIONS[name](*[self.table(dep) for dep in MODEL_INPUTS[name]])
         else:
             raise KeyError(f"unknown table {name!r}")
-        if self.persist:
-            self.store.replace(df, name, MODEL_PARTITIONING.get(name))
+        if self.persist and name in MODEL_FUNCTIONS:
+            self.store.publish(build_model(self.store, df, name), name)
             df = self.store.read(name)
         self._tables[name] = df
         return df
