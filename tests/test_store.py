@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide.plans.staging import store_staged
 from ordertide.sources.store import MissingTable, TableStore
@@ -104,3 +107,10 @@ def test_rows_of_one_order_meet_without_a_shuffle(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     files = store.read("stg_orders").inputFiles()
     assert len(files) == len({f.rsplit("_", 1)[1] for f in files})  # one for each bucket
+
+
+def test_tables_with_random_keys_are_stored_compactly(spark):
+    store = TableStore.fresh(spark, "compact")
+    store.replace(spark.range(20_000).select(F.md5(F.col("id").cast("string").cast("binary")).alias("key")).coalesce(1), "keys")
+    (file,) = store.read("keys").inputFiles()
+    assert Path(urlparse(file).path).stat().st_size < 20_000 * 24  # of 32 characters each
