@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ordertide.schemas import RAW_SCHEMAS
 from ordertide.sources.store import TableStore
-from ordertide.streaming import ingest
+from ordertide.streaming import events, ingest
 
 
 def reviews(spark, rows):
@@ -33,3 +35,25 @@ def test_review_stream_restarts_without_repeats(spark):
         q.awaitTermination()
     got = sorted((r["review_id"], r["order_id"], r["review_comment_title"]) for r in store.read("reviews").collect())
     assert got == [("r1", "O1", None), ("r2", "O2", None), ("r3", "O3", "")]
+
+
+def test_stuck_orders_keep_state_only_while_they_may_move(spark):
+    at = lambda days, seconds=0: dt.datetime(2024, 1, 1) + dt.timedelta(days=days, seconds=seconds)
+    # Made-up events: exactly 14 days and a second more between two steps, steps
+    # of one time, steps after a delivery, and a wait that ends with the stream.
+    first = [
+        ("EXACT", 0, at(0)), ("EXACT", 1, at(14)), ("OVER", 0, at(0)), ("OVER", 1, at(14, 1)), ("TIE", 0, at(2)), ("TIE", 1, at(2)),
+        ("DONE", 0, at(0)), ("DONE", 3, at(1)), ("GONE", 0, at(0)), ("GONE", 3, at(3)), ("GONE", 1, at(20)),
+    ]
+    second = [("DONE", 1, at(21)), ("WAITS", 0, at(34, 1)), ("LAST", 0, at(34, 2)), ("NEW", 0, at(48, 2))]
+    store = TableStore.fresh(spark, "test-stuck")
+    for i, rows in enumerate((first, second)):
+        landed = spark.createDataFrame(rows, events.EVENTS).coalesce(1)
+        landed.write.parquet(f"{store.root}/landing/{i}")
+        stream = ingest.read_landing(spark, f"{store.root}/landing", landed.schema, position=False)
+        query = events.stuck_orders(stream, store, "stuck", f"{store.root}/ckpt")
+        query.awaitTermination()
+    got = sorted((r.order_id, r.step, r.since) for r in store.read("stuck").collect())
+    assert got == [("EXACT", "approved", at(14)), ("OVER", "approved", at(14, 1)), ("OVER", "purchased", at(0)), ("TIE", "approved", at(2)), ("WAITS", "purchased", at(34, 1))]
+    # LAST and NEW are still open.
+    assert sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) == 2
