@@ -61,8 +61,13 @@ class LoadResult:
     skipped: int = 0
 
 
-def clean_for_load(raw: DataFrame, table: str) -> DataFrame:
-    """The incremental loader's cleanup with the table's declared types."""
+def clean_for_load(raw: DataFrame, table: str, strategy: Strategy | None = None) -> DataFrame:
+    """The incremental loader's cleanup with the table's declared types, for a
+    load by ``strategy`` (the table's own by default).  A load by key keeps the
+    first row of each key, which leaves no repeats, so none are removed before."""
+    strategy = strategy or DEFAULT_STRATEGIES.get(table, FULL_LOAD)
+    if strategy.kind == "key":
+        return clean_incremental(raw, STAGING_SCHEMAS.get(table), unrepeated=lambda df: df)
     return clean_incremental(raw, STAGING_SCHEMAS.get(table))
 
 
@@ -98,13 +103,13 @@ def load_by_key(
     Changed rows for known keys are ignored.  A failing read of the target
     raises instead of appending everything again."""
     first, prev_run = _first_run(store, state, table)
-    survivors = _data(dedupe_by_key(clean, keys))
     if first:
-        rows = store.replace(survivors, table)
+        rows = store.replace(_data(dedupe_by_key(clean, keys)), table)
         load_type = FULL
     else:
-        existing = store.read(table, list(keys))
-        rows = store.append(new_rows(survivors, existing, keys, normalize=False), table)
+        # Most rows are known, so they go before the first of each key is found.
+        unseen = new_rows(clean, store.read(table, list(keys)), keys, normalize=False)
+        rows = store.append(_data(dedupe_by_key(unseen, keys)), table)
         load_type = INCREMENTAL if rows else NO_CHANGE
     state.record(table, rows, load_type, prev_run + 1, now)
     return LoadResult(table, rows, load_type, prev_run + 1, now)
@@ -177,7 +182,7 @@ def load_incremental(
     side by side, each writing its data before its state row; if any load
     fails, the first failure is raised once the others have finished."""
     tasks = {
-        table: (lambda table=table, raw=raw: load_table(clean_for_load(raw, table), table, strategies[table], store, state, now))
+        table: (lambda table=table, raw=raw: load_table(clean_for_load(raw, table, strategies[table]), table, strategies[table], store, state, now))
         for table, raw in sources.items()
     }
     outcome = run_all(tasks, workers)

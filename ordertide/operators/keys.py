@@ -68,15 +68,12 @@ def new_rows(
 
 def distinct_new_rows(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct incoming rows equal to no existing row, all columns compared
-    null-safely (a row-level anti join)."""
+    null-safely."""
     cols = [c for c in incoming.columns if c != POSITION]
-    inc = incoming.dropDuplicates(cols) if POSITION not in incoming.columns else incoming.groupBy(*cols).agg(
-        F.min(POSITION).alias(POSITION)
-    )
-    ex = existing.select(*[F.col(c).alias(f"_ex_{c}") for c in cols])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_ex_{c}")) for c in cols])
-    return inc.join(ex, cond, "left_anti")
-
+    # Grouped together, both sides are shuffled once, and only their distinct rows.
+    rows = incoming.withColumn("_seen", F.lit(False)).unionByName(existing.select(*cols, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    first = [F.min(POSITION).alias(POSITION)] if POSITION in incoming.columns else []
+    return rows.groupBy(*cols).agg(F.bool_or("_seen").alias("_seen"), *first).filter(~F.col("_seen")).drop("_seen")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from ordertide.incremental.loads import load_by_key, load_by_timestamp, load_full
+from ordertide.incremental.loads import clean_for_load, load_by_key, load_by_timestamp, load_full
 from ordertide.incremental.state import LoadState, read_watermarks
 from ordertide.operators.cleaning import POSITION
+from ordertide.operators.keys import distinct_new_rows
 from ordertide.sources.store import TableStore
 
 JUN1, JUN2, JUN3 = dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 2), dt.datetime(2024, 6, 3)
@@ -98,3 +99,20 @@ def test_restart_between_data_and_state_appends_nothing_twice(spark, fresh):
     again_t = load_by_timestamp(later, "ts", "review_creation_date", store, state, JUN3)
     assert (again_k.rows, again_k.run_number, again_t.rows, again_t.run_number) == (0, 2, 0, 2)
     assert (store.count("k"), store.count("ts")) == (2, 2)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_loads_shuffle_rows_once(spark, fresh):
+    store, state = fresh
+    raw = keyed(spark, [("1", "a"), ("1", "a"), (" 1", "b"), (None, "c"), (None, "d")])
+    clean = clean_for_load(raw, "stg_sellers")
+    assert shuffles(clean) == 0
+    assert load_by_key(clean, "t", ["seller_id"], store, state, JUN1).rows == 2
+    assert sorted(r.seller_city for r in store.read("t").collect()) == ["a", "c"]
+    schema = "a string, b double"
+    new = distinct_new_rows(spark.createDataFrame([("x", 1.0), ("x", 1.0), (None, None), ("y", None), ("y", None)], schema), spark.createDataFrame([(None, None), ("x", 2.0)], schema))
+    assert shuffles(new) == 1
+    assert sorted(map(tuple, new.collect())) == [("x", 1.0), ("y", None)]
