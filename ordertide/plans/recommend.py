@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.asof import with_previous
 from ordertide.plans.insights import stored
-from ordertide.plans.layers import Layers
 from ordertide.plans.retention import dated_orders
+from ordertide.plans.staging import stage_with_repeats
+from ordertide.schemas import DEFAULT_MANIFEST
+from ordertide.sources.extracts import read_extract
 from ordertide.sources.store import TableStore
 
 #: A category tells what is bought next only as far as it has been seen to:
@@ -68,16 +70,18 @@ def ranked_by_category(bought: Purchases, depth: int) -> DataFrame:
 def product_recommendations_of(bought: Purchases, top: int = 10) -> DataFrame:
     """The ``top`` products for each person, best first, by the category of
     their latest order that is not held back; none that they have already."""
-    own = bought.products.filter("NOT held_back").select("customer_unique_id", "product_id").distinct()
-    owned = own.groupBy("customer_unique_id").agg(F.count("*").alias("_owned"))
+    own = bought.products.filter("NOT held_back").groupBy("customer_unique_id").agg(F.collect_set("product_id").alias("_own"))
     last = bought.orders.filter("NOT held_back").groupBy("customer_unique_id").agg(F.max_by("category", "placed").alias("category"))
     # Someone with k products finds enough others among the first top + k.
-    persons = stored(last.join(owned, "customer_unique_id", "left").withColumn("_reach", top + F.coalesce("_owned", F.lit(0))), "recommended_to")
+    persons = last.join(own, "customer_unique_id", "left").withColumn("_own", F.coalesce("_own", F.array().cast("array<string>")))
+    persons = stored(persons.withColumn("_reach", top + F.size("_own")), "recommended_to")
     depth = persons.agg(F.max("_reach")).first()[0] or top
-    lists = stored(ranked_by_category(bought, depth), "category_lists")
-    offered = persons.join(lists, "category").filter("rank <= _reach").join(own, ["customer_unique_id", "product_id"], "left_anti")
-    position = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("rank"))
-    return offered.withColumn("position", position.cast("bigint")).filter(F.col("position") <= top).select("customer_unique_id", "position", "product_id", "score")
+    # With one row per category, persons stay one row each until their products are chosen.
+    lists = ranked_by_category(bought, depth).groupBy("category").agg(F.array_sort(F.collect_list(F.struct("rank", "product_id", "score"))).alias("_list"))
+    offered = persons.join(stored(lists, "category_lists"), "category")
+    others = F.filter(F.slice("_list", 1, F.col("_reach")), lambda p: ~F.array_contains(F.col("_own"), p["product_id"]))
+    chosen = offered.select("customer_unique_id", F.posexplode(F.slice(others, 1, top)).alias("_i", "_p"))
+    return chosen.select("customer_unique_id", (F.col("_i") + 1).cast("bigint").alias("position"), "_p.product_id", "_p.score")
 
 
 def recommendation_hits(recommended: DataFrame, bought: Purchases) -> DataFrame:
@@ -92,7 +96,8 @@ def recommendation_hits(recommended: DataFrame, bought: Purchases) -> DataFrame:
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recommendations for every person with an order.  The share of held-back
     orders that they hit is written beside them, as ``recommendation_hits``."""
-    t = Layers(spark, raw_dir).table
+    # What a person bought is a set, so repeated rows need not be removed.
+    t = lambda name: stage_with_repeats(read_extract(spark, raw_dir, DEFAULT_MANIFEST[name]), name)
     bought = purchases_of(*(t(n) for n in ("stg_customers", "stg_orders", "stg_order_items", "stg_products")))
     store = TableStore.fresh(spark, "recommendations")
     store.replace(product_recommendations_of(bought), "product_recommendations")

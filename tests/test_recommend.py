@@ -61,3 +61,10 @@ def test_nothing_bought(spark, sf001):
     recommended = recommend.product_recommendations_of(bought)
     assert recommended.count() == 0
     assert tuple(recommend.recommendation_hits(recommended, bought).first()) == (0, 0, None)
+
+
+def test_products_are_chosen_without_a_shuffle_of_all_that_are_offered(spark, odd):
+    t = Layers(spark, odd).table
+    bought = recommend.purchases_of(*(t(n) for n in ("stg_customers", "stg_orders", "stg_order_items", "stg_products")))
+    recommended = recommend.product_recommendations_of(bought)
+    assert "hashpartitioning" not in recommended._jdf.queryExecution().executedPlan().toString()
