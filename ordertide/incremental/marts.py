@@ -1,8 +1,9 @@
 """Models kept up to date without a full rebuild.
 
 A delivery touches some orders, products, sellers and customers.  Only their
-rows are computed again, from the staged rows that belong to them, and take
-the place of the stored ones.  What a change touches follows the joins: a
+rows are computed again, from the rows that belong to them, and take the place
+of the stored ones: first in the models made from staged tables, then in those
+made from these.  What a change touches follows the joins: a
 payment touches its order, and with it the order's customer and the products
 and sellers of its items.
 """
@@ -11,15 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.keys import join_null_safe
 from ordertide.plans.concurrency import run_all
-from ordertide.plans.layers import Layers
-from ordertide.plans.models import MODEL_PARTITIONING, product_months, ranked_products
-from ordertide.schemas import STAGING_TABLES
+from ordertide.plans.models import MODEL_FUNCTIONS, MODEL_INPUTS, MODEL_PARTITIONING, build_model, product_months, ranked_products
+from ordertide.schemas import BUCKETED, STAGING_TABLES
 from ordertide.sources.store import Built, TableStore
 
 #: Each model and the key of the rows that are redone together.
@@ -45,10 +45,14 @@ CHANGES = "table_name string, rows_before bigint, rows_removed bigint, rows_adde
 
 def touched(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Distinct values of ``key`` whose rows differ, or occur another number of
-    times; only hashes of the rows are shuffled."""
-    row = F.xxhash64(*before.columns).alias("_row")
-    sides = [df.select(F.col(key), row, F.lit(sign).alias("_n")) for df, sign in ((before, -1), (after, 1))]
-    return sides[0].unionByName(sides[1]).groupBy(key, "_row").agg(F.sum("_n").alias("_n")).filter("_n <> 0").select(key).distinct()
+    times.  Each side is summed up per key first, so tables in buckets by
+    ``key`` are not shuffled."""
+    row = F.xxhash64(*before.columns)
+    halves = F.struct(F.sum(F.shiftright(row, 32)), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))))
+    old, new = (df.groupBy(key).agg(halves.alias(side)) for df, side in ((before, "_old"), (after, "_new")))
+    differs = ~F.col("_old").eqNullSafe(F.col("_new"))
+    # Rows without a key don't meet in the join, but do so in the second grouping.
+    return old.join(new, key, "full").filter(differs).groupBy(key).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).filter(differs).select(key)
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
@@ -66,100 +70,117 @@ def row_changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
     return gone, new
 
 
-def _keys(*parts: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, parts).distinct()
+class Touched(NamedTuple):
+    """Distinct values of one key, stored in buckets, so that tables in buckets
+    by it are split without a shuffle.  Null is a value like any other."""
 
+    values: DataFrame
+    count: int
+    null: bool
 
-def _touched_keys(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], kept: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    def rows(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` with one of the values."""
+        (key,) = self.values.columns
+        if not self.null:
+            return df.join(self.values, key, "left_semi").select(*df.columns)
+        marked = df.join(self.values.withColumn("_touched", F.lit(True)), key, "left")
+        return marked.filter(F.col("_touched") | F.col(key).isNull()).select(*df.columns)
+
+    def others(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` with none of the values."""
+        (key,) = self.values.columns
+        rest = df.join(self.values, key, "left_anti").select(*df.columns)
+        return rest.filter(F.col(key).isNotNull()) if self.null else rest
+
+
+def _touched_keys(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], kept: Callable[..., Built], store: TableStore) -> dict[str, Touched]:
     """For each key of MODELS the values to redo; ``kept`` writes a table."""
 
-    both = lambda table, *columns: old[table].select(*columns).union(new[table].select(*columns)).distinct()
-    of = lambda rows, keys: join_null_safe(rows, keys, keys.columns, "left_semi")
-    items = both("stg_order_items", "order_id", "product_id", "seller_id")
-    products, sellers = (touched(old[t], new[t], k) for t, k in (("stg_products", "product_id"), ("stg_sellers", "seller_id")))
-    orders = [touched(old[t], new[t], "order_id") for t in ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")]
-    orders = kept(_keys(*orders, of(items, products).select("order_id"), of(items, sellers).select("order_id")), "touched")
-    sold = of(items, orders)
-    places = touched(old["stg_geolocation"], new["stg_geolocation"], "geolocation_zip_code_prefix").toDF("customer_zip_code_prefix")
-    people = both("stg_customers", "customer_id", "customer_zip_code_prefix")
-    customers = _keys(
-        touched(old["stg_customers"], new["stg_customers"], "customer_id"),
-        of(both("stg_orders", "order_id", "customer_id"), orders).select("customer_id"),
-        of(people, places).select("customer_id"),
+    def keys(*parts: DataFrame) -> Touched:
+        (key,) = parts[0].columns
+        built = kept(reduce(DataFrame.union, parts).distinct(), "touched", key)
+        values = store.read_built(built)
+        return Touched(values, built.count, not values.filter(F.col(key).isNull()).isEmpty())
+
+    def of(table: str, by: Touched, column: str) -> list[DataFrame]:
+        return [by.rows(side[table]).select(column) for side in (old, new)] if by.count else []
+
+    products, sellers, people = (
+        keys(touched(old[t], new[t], k)) for t, k in (("stg_products", "product_id"), ("stg_sellers", "seller_id"), ("stg_customers", "customer_id"))
+    )
+    places = keys(touched(old["stg_geolocation"], new["stg_geolocation"], "geolocation_zip_code_prefix").toDF("customer_zip_code_prefix"))
+    orders = keys(
+        *(touched(old[t], new[t], "order_id") for t in ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews")),
+        *of("stg_order_items", products, "order_id"),
+        *of("stg_order_items", sellers, "order_id"),
     )
     return {
         "order_id": orders,
-        "product_id": kept(_keys(sold.select("product_id"), products), "touched"),
-        "seller_id": kept(_keys(sold.select("seller_id"), sellers), "touched"),
-        "customer_id": kept(customers, "touched"),
+        "product_id": keys(products.values, *of("stg_order_items", orders, "product_id")),
+        "seller_id": keys(sellers.values, *of("stg_order_items", orders, "seller_id")),
+        "customer_id": keys(people.values, *of("stg_orders", orders, "customer_id"), *of("stg_customers", places, "customer_id")),
     }
 
 
-def _rows_for(staged: Mapping[str, DataFrame], keys: DataFrame) -> Layers:
-    """The models over those staged rows that belong to ``keys``."""
-    (key,) = keys.columns
-    rows = dict(staged)
-    narrow = lambda table, by: join_null_safe(rows[table], by, by.columns, "left_semi")
-    if key in ("product_id", "seller_id"):
-        rows["stg_order_items"] = narrow("stg_order_items", keys)
-        rows["stg_orders"] = narrow("stg_orders", rows["stg_order_items"].select("order_id").distinct())
-    elif key == "customer_id":
-        rows["stg_customers"], rows["stg_orders"] = narrow("stg_customers", keys), narrow("stg_orders", keys)
-        rows["stg_order_items"] = narrow("stg_order_items", rows["stg_orders"].select("order_id").distinct())
-    else:
-        for table in ("stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews"):
-            rows[table] = narrow(table, keys)
-    layers = Layers(keys.sparkSession, "")
-    for name, df in rows.items():
-        layers.use(name, df)
-    return layers
-
-
-def update_models(store: TableStore, delivery: Mapping[str, DataFrame]) -> DataFrame:
+def update_models(store: TableStore, delivery: Mapping[str, DataFrame | Built]) -> DataFrame:
     """Bring the models in ``store`` from its staged tables to those in
     ``delivery`` (by name; tables not in it are unchanged), which then take
-    their place.  One row per model on the rows that went and came.
+    their place.  Rows that were built in ``store`` already are not written
+    again.  One row per model on the rows that went and came.
 
     A model without changes is not written.  The staged tables are replaced
     last, so an update that was interrupted can be run again, and one that was
     not finds nothing to do.
     """
     old = {t: store.read(t) for t in STAGING_TABLES}
-    new = old | delivery
+    new = old | {t: store.read_built(rows) if isinstance(rows, Built) else rows for t, rows in delivery.items()}
     unshown: list[Built] = []
 
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        unshown.append(built := store.build(df, name))
-        return store.read_built(built)
+    def kept(df: DataFrame, name: str, key: str | None) -> Built:
+        unshown.append(built := store.build(df.repartition(store.buckets, key) if key else df, name, bucket_by=key))
+        return built
+
+    keys = _touched_keys(old, new, kept, store)
 
-    keys = _touched_keys(old, new, kept)
-    redone = {key: _rows_for(new, values) for key, values in keys.items()}
+    def inputs(name: str) -> list[DataFrame]:
+        """What model ``name`` reads, without rows of other keys."""
+        key = MODELS[name]
+        tables = {t: new[t] if t in new else store.read(t) for t in MODEL_INPUTS[name]}
+        tables = {t: keys[key].rows(df) if key in df.columns else df for t, df in tables.items()}
+        if name == "mart_customer":
+            theirs = tables["int_orders_enriched"].select("order_id")
+            tables["int_order_items_enriched"] = tables["int_order_items_enriched"].join(theirs, "order_id", "left_semi")
+        return list(tables.values())
 
     def update(name: str) -> tuple:
-        stored, layers, touched_keys = store.read(name), redone[MODELS[name]], keys[MODELS[name]]
-        untouched = join_null_safe(stored, touched_keys, touched_keys.columns, "left_anti")
-        partitioning = MODEL_PARTITIONING.get(name)
+        stored, by = store.read(name), keys[MODELS[name]]
+        before = stored.count()
+        if not by.count:
+            return name, before, 0, 0, before
+        partitioning, bucket = MODEL_PARTITIONING.get(name), BUCKETED.get(name)
         if name == "mart_product":
-            months = product_months(layers.table("int_order_items_enriched"), layers.table("int_orders_enriched"))
+            months = product_months(*inputs(name))
             # A rank depends on all rows, so all are ranked again, and compared.
-            built = store.build(ranked_products(untouched.select(*months.columns).unionByName(months)), name, partitioning)
+            built = store.build(ranked_products(by.others(stored.select(*months.columns)).unionByName(months)), name, partitioning)
             gone, came = row_changes(stored, store.read_built(built))
         else:
-            fresh = kept(layers.table(name), "redone")
-            gone, came = row_changes(join_null_safe(stored, touched_keys, touched_keys.columns, "left_semi"), fresh)
-            built = store.build(untouched.unionByName(fresh), name, partitioning) if gone or came else None
-        before = stored.count()
+            fresh = store.read_built(kept(MODEL_FUNCTIONS[name](*inputs(name)), "redone", bucket))
+            gone, came = row_changes(by.rows(stored), fresh)
+            built = store.build(by.others(stored).unionByName(fresh), name, partitioning, bucket) if gone or came else None
         if gone or came:
             store.publish(built, name)
         elif built:
             unshown.append(built)
         return name, before, gone, came, before - gone + came
 
-    report = run_all({name: (lambda name=name: update(name)) for name in MODELS})
-    for outcome in report.values():
-        if isinstance(outcome, BaseException):
-            raise outcome
-    for table, df in delivery.items():
-        store.replace(df, table)
+    report: dict[str, tuple] = {}
+    from_staged = [m for m in MODELS if set(MODEL_INPUTS[m]) <= set(STAGING_TABLES)]
+    for level in (from_staged, [m for m in MODELS if m not in from_staged]):
+        for name, outcome in run_all({name: (lambda name=name: update(name)) for name in level}).items():
+            if isinstance(outcome, BaseException):
+                raise outcome
+            report[name] = outcome
+    for table, rows in delivery.items():
+        store.publish(rows if isinstance(rows, Built) else build_model(store, rows, table), table)
     store.discard(*unshown)
-    return store.spark.createDataFrame(list(report.values()), CHANGES)
+    return store.spark.createDataFrame([report[name] for name in MODELS], CHANGES)
