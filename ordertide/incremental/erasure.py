@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.text import normalize_key
 from ordertide.incremental.marts import MODELS, update_models
+from ordertide.plans.models import build_model
 from ordertide.sources.store import TableStore
 
 #: Staged tables with rows of persons, and the column that ties a row to them.
@@ -39,10 +40,16 @@ def erase_persons(store: TableStore, persons: DataFrame) -> DataFrame:
     ids["order_id"] = store.build(orders.join(gone, "customer_id", "left_semi").select("order_id").dropna().distinct(), "erased")
     left = {}
     for table, key in PERSONAL.items():
-        left[table] = store.read(table).join(store.read_built(ids[key]), key, "left_anti")
-    left["stg_customers"] = left["stg_customers"].join(wanted, person == F.col("_person"), "left_anti")
-    left["stg_orders"] = left["stg_orders"].join(gone, "customer_id", "left_anti")
-    update_models(store, left)
+        rows = store.read(table)
+        left[table] = rows.join(store.read_built(ids[key]), key, "left_anti").select(*rows.columns)
+    # Rows without the id that ties them to a person may still name them.
+    for table, key, named in (
+        ("stg_customers", "customer_id", lambda rows: rows.join(wanted, person == F.col("_person"), "left_anti")),
+        ("stg_orders", "order_id", lambda rows: rows.join(gone, "customer_id", "left_anti")),
+    ):
+        rows, without = left[table], F.col(key).isNull()
+        left[table] = rows.filter(~without).unionByName(named(rows.filter(without)).repartition(store.buckets, key))
+    update_models(store, {table: build_model(store, rows, table) for table, rows in left.items()})
     store.discard(*ids.values())
     for table in names:
         store.forget_earlier(table)

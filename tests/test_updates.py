@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ordertide.incremental.marts import Touched, touched
+from ordertide.incremental import erasure
+from ordertide.incremental.marts import MODELS, Touched, touched
+from ordertide.schemas import BUCKETED
 from ordertide.sources.store import TableStore
 
 
@@ -30,3 +32,22 @@ def test_rows_are_split_by_touched_keys_and_null(spark):
         by = Touched(spark.createDataFrame([(k,) for k in keys], "k string"), len(keys), None in keys)
         assert sorted(r.v for r in by.rows(rows).collect()) == expected
         assert sorted(r.v for r in by.others(rows).collect()) == [v for v in (1, 2, 3, 4) if v not in expected]
+
+
+def test_erasure_writes_what_is_left_once_and_as_it_was(spark, monkeypatch):
+    store, written = TableStore.fresh(spark, "left"), {}
+    staged = {
+        "stg_customers": ("customer_unique_id string, customer_id string", [("p1 ", "c1"), ("P1", None), ("p2", "c2")]),
+        "stg_orders": ("customer_id string, order_id string", [("c1", "o1"), ("c1", None), ("c2", None), ("c2", "o2")]),
+        **{t: ("v int, order_id string", [(1, "o1"), (2, "o2"), (2, "o2"), (3, None)]) for t in ("stg_order_items", "stg_order_payments", "stg_order_reviews")},
+    }
+    for table, (schema, rows) in staged.items():
+        store.replace(spark.createDataFrame(rows, schema), table, bucket_by=BUCKETED[table])
+    for model in MODELS:
+        store.replace(spark.range(1), model)
+    monkeypatch.setattr(erasure, "update_models", lambda _, left: written.update({t: store.publish(rows, t) for t, rows in left.items()}))
+    erasure.erase_persons(store, spark.createDataFrame([("p1",)], "p string"))
+    left = {t: sorted(map(tuple, store.read(t).collect()), key=str) for t in written}
+    assert left["stg_customers"] == [("p2", "c2")]
+    assert left["stg_orders"] == [("c2", "o2"), ("c2", None)]
+    assert all(left[t] == [(2, "o2"), (2, "o2"), (3, None)] for t in staged if t not in ("stg_customers", "stg_orders"))
