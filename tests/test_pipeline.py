@@ -105,3 +105,16 @@ def test_year_partitioned_marts_read_back_whole(spark, odd):
     for name in ("fact_order_items", "mart_seller"):
         assert name in MODEL_PARTITIONING
         assert_same(store.read(name), con, reference_sql(name))
+
+
+def test_no_model_is_built_after_one_that_cannot_be(spark, monkeypatch):
+    from ordertide.plans import refresh
+    from ordertide.schemas import STAGING_SCHEMAS
+
+    store, built, build = TableStore.fresh(spark, "stale"), [], refresh.build_model
+    for name, schema in STAGING_SCHEMAS.items():
+        store.replace(spark.createDataFrame([], schema), name)
+    monkeypatch.setattr(refresh, "build_model", lambda *a: (built.append(a[2]), build(*a))[1])
+    result = refresh.refresh_models(store, not_loaded=["stg_products"])
+    assert result.failed == "int_order_items_enriched" and "stg_products" in result.error
+    assert sorted(built) == sorted(result.counts) == ["int_customers_geo", "int_orders_enriched"]
